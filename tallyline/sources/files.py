@@ -20,14 +20,14 @@ CORRUPT_COLUMN = "_corrupt_record"
 # --------------------------------------------------------------------------- delimited text
 
 def write_csv(df: DataFrame, path: str, header: bool = False, overwrite: bool = False, sep: str = ",",
-              null_value: str | None = None, escape_quotes: bool = True) -> None:
+              null_value: str | None = None, escape_quotes: bool = True, quote_all: bool = False) -> None:
     """Write delimited text; an existing target is an error unless ``overwrite``.
 
     Fields holding the separator, quotes or line breaks are quoted; leading and
     trailing white space is kept.
     """
     writer = (df.write.mode("overwrite" if overwrite else "errorifexists").option("header", header)
-              .option("sep", sep).option("escapeQuotes", escape_quotes)
+              .option("sep", sep).option("escapeQuotes", escape_quotes).option("quoteAll", quote_all)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if null_value is not None:
@@ -40,7 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     """Read delimited text with a declared schema; returns (rows, quarantined raw lines).
 
     Malformed lines are kept apart with their raw text instead of being
-    dropped or half-parsed.
+    dropped or half-parsed. The parsed rows are staged once as Parquet in
+    the session's scratch location.
     """
     full = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     reader = (spark.read.schema(full).option("header", header).option("sep", sep)
@@ -52,7 +53,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         reader = reader.option("nullValue", null_value)
     if empty_value is not None:
         reader = reader.option("emptyValue", empty_value)
-    raw = reader.csv(path)
+    # Parse once into a written table: the split below then never rescans the text, and a scan
+    # that asks only for the corrupt-record column is not allowed on raw text anyway.
+    from tallyline.session import scratch_dir
+    staged = scratch_dir(spark, "csv-parsed")
+    reader.csv(path).write.parquet(staged)
+    raw = spark.read.parquet(staged)
     good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
     return good, bad

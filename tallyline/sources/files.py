@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,11 +65,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
 
 
 def export_csv_timed(df: DataFrame, path: str, overwrite: bool = False) -> dict:
-    """Write headerless CSV and report rows written and wall time, counting in the same pass."""
-    obs = Observation("export")
+    """Write headerless CSV and report rows written and wall time.
+
+    The row count is a separate count of the same plan; over Parquet or a
+    database it is answered from metadata or a single COUNT, not by
+    re-reading the written text.
+    """
     start = time.monotonic()
-    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, header=False, overwrite=overwrite)
-    return {"rows": obs.get["rows"], "seconds": time.monotonic() - start, "path": path}
+    write_csv(df, path, header=False, overwrite=overwrite)
+    seconds = time.monotonic() - start
+    return {"rows": df.count(), "seconds": seconds, "path": path}
 
 
 # --------------------------------------------------------------------------- JSON

@@ -358,14 +358,19 @@ def histogram(df: DataFrame, column: str = "latency_ms", buckets: int = 20) -> D
     if lo is None:
         return spark.createDataFrame([], schema)
     span = hi - lo
+    width = span / buckets
     if span == 0:
         b = F.lit(buckets - 1)
     else:
-        b = F.least(F.floor((F.col("v") - lo) / span * buckets), F.lit(buckets - 1))
+        # First guess from the scaled value, then settle values lying on an edge against the very
+        # edge values reported, so each bucket includes its lower edge exactly.
+        guess = F.floor((F.col("v") - lo) / span * buckets)
+        b = (F.when(F.col("v") >= F.lit(lo) + (guess + 1) * width, guess + 1)
+             .when(F.col("v") < F.lit(lo) + guess * width, guess - 1).otherwise(guess))
+        b = F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1))
     counts = vals.groupBy(b.cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("count"))
     idx = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     out = idx.join(F.broadcast(counts), "bucket", "left")
-    width = span / buckets
     return out.select(
         "bucket", (F.lit(lo) + F.col("bucket") * width).alias("lower"),
         F.when(F.col("bucket") == buckets - 1, F.lit(hi)).otherwise(F.lit(lo) + (F.col("bucket") + 1) * width).alias("upper"),

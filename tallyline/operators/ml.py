@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, MinHashLSH, PCA, RegexTokenizer,
+from pyspark.ml.feature import (CountVectorizer, HashingTF, MinHashLSH, PCA, SQLTransformer, StandardScaler,
                                 VectorAssembler, Word2Vec)
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -171,12 +171,31 @@ def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
 
 
-def quality_pipeline(num_features: int = 1 << 16, reg: float = 0.05) -> Pipeline:
+# Text statistics of a document, all built-in expressions: share of letters, upper-case letters,
+# punctuation and digits, distinct-word and distinct-line shares, mean word length and log length.
+TEXT_STATS_SQL = r"""
+SELECT *,
+  length(regexp_replace(text, '[^\\p{L}]', '')) / greatest(length(text), 1) AS f_alpha,
+  length(regexp_replace(text, '[^\\p{Lu}]', '')) / greatest(length(text), 1) AS f_upper,
+  length(regexp_replace(text, '[^.,;:!?]', '')) / greatest(length(text), 1) AS f_punct,
+  length(regexp_replace(text, '[^0-9]', '')) / greatest(length(text), 1) AS f_digit,
+  size(array_distinct(split(text, '\\s+'))) / greatest(size(split(text, '\\s+')), 1) AS f_words,
+  size(array_distinct(split(text, '\\n'))) / greatest(size(split(text, '\\n')), 1) AS f_lines,
+  length(regexp_replace(text, '\\s', '')) / greatest(size(split(trim(text), '\\s+')), 1) AS f_wordlen,
+  ln(1 + length(text)) AS f_len
+FROM __THIS__
+"""
+TEXT_STATS = ["f_alpha", "f_upper", "f_punct", "f_digit", "f_words", "f_lines", "f_wordlen", "f_len"]
+
+
+def quality_pipeline(reg: float = 0.01, elastic: float = 0.0) -> Pipeline:
+    """Text statistics, standardised, into a logistic regression."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        SQLTransformer(statement=TEXT_STATS_SQL),
+        VectorAssembler(inputCols=TEXT_STATS, outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=elastic,
+                           maxIter=100),
     ])
 
 
@@ -200,9 +219,9 @@ def tuned_quality_model(documents: DataFrame, labels: DataFrame, model_path: str
     docs = labelled_documents(documents, labels).where(F.col("text").isNotNull())
     held = F.pmod(F.col("doc_id"), F.lit(holdout_mod)) == 0
     pipe = quality_pipeline()
-    hashing, logistic = pipe.getStages()[1], pipe.getStages()[3]
-    grid = (ParamGridBuilder().addGrid(hashing.numFeatures, [1 << 12, 1 << 16])
-            .addGrid(logistic.regParam, [0.01, 0.1]).build())
+    logistic = pipe.getStages()[3]
+    grid = (ParamGridBuilder().addGrid(logistic.regParam, [0.001, 0.01, 0.1])
+            .addGrid(logistic.elasticNetParam, [0.0, 0.5]).build())
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
                         numFolds=folds, seed=SEED, parallelism=2)
     best = cv.fit(docs.where(~held)).bestModel
@@ -210,7 +229,8 @@ def tuned_quality_model(documents: DataFrame, labels: DataFrame, model_path: str
     reloaded = PipelineModel.load(model_path)
     stages = reloaded.stages
     return score_quality(reloaded, docs.where(held)).select(
-        "*", F.lit(stages[1].getNumFeatures()).alias("num_features"), F.lit(stages[3].getRegParam()).alias("reg_param"))
+        "*", F.lit(stages[3].getRegParam()).alias("reg_param"),
+        F.lit(stages[3].getElasticNetParam()).alias("elastic_net"))
 
 
 # --------------------------------------------------------------------------- ratings
@@ -263,23 +283,35 @@ def baseline_metrics(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFram
                     (F.col("hit") / F.col("pos")).alias("hit_rate"))
 
 
-def _bias_features(train: DataFrame, rows: DataFrame, damping: float = 5.0) -> DataFrame:
+def _bias_features(train: DataFrame, rows: DataFrame, damping: float = 20.0, leave_one_out: bool = False) -> DataFrame:
+    """Damped movie mean and user offset learned from ``train``; with ``leave_one_out`` a training
+    row's own rating is taken out of its features, so the model cannot learn from its own label."""
     mu = train.agg(F.avg("rating")).first()[0]
-    movie = train.groupBy("movie_id").agg(((F.sum("rating") + damping * mu) / (F.count(F.lit(1)) + damping))
-                                          .alias("movie_mean"))
-    user = (train.join(movie, "movie_id").groupBy("user_id")
-            .agg((F.sum(F.col("rating") - F.col("movie_mean")) / (F.count(F.lit(1)) + damping)).alias("user_offset")))
-    out = rows.join(movie, "movie_id", "left").join(user, "user_id", "left")
-    return out.select("*", F.coalesce("movie_mean", F.lit(mu)).alias("f_movie"),
-                      F.coalesce("user_offset", F.lit(0.0)).alias("f_user"))
+    m = train.groupBy("movie_id").agg(F.sum("rating").alias("_ms"), F.count(F.lit(1)).alias("_mn"))
+    u = (train.join(m, "movie_id")
+         .withColumn("_res", F.col("rating") - (F.col("_ms") + damping * mu) / (F.col("_mn") + damping))
+         .groupBy("user_id").agg(F.sum("_res").alias("_us"), F.count(F.lit(1)).alias("_un")))
+    out = rows.join(m, "movie_id", "left").join(u, "user_id", "left")
+    own = F.col("rating") if leave_one_out else F.lit(0.0)
+    drop = F.lit(1) if leave_one_out else F.lit(0)
+    ms = F.coalesce(F.col("_ms"), F.lit(0.0)) - own
+    mn = F.coalesce(F.col("_mn"), F.lit(0)) - drop
+    movie_mean = (ms + damping * mu) / (mn + damping)
+    us = F.coalesce(F.col("_us"), F.lit(0.0)) - (own - movie_mean if leave_one_out else F.lit(0.0))
+    un = F.coalesce(F.col("_un"), F.lit(0)) - drop
+    return out.select(*rows.columns, movie_mean.alias("f_movie"), (us / (un + damping)).alias("f_user"))
 
 
 def rating_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
-    """Linear regression on damped movie means and user offsets learned from the earlier ratings."""
+    """Ridge regression on damped movie means and user offsets learned from the earlier ratings.
+
+    Training features leave each row's own rating out, so the coefficients
+    only reflect what generalises to unseen ratings.
+    """
     train, test = split_by_time(ratings, cutoff)
     assemble = VectorAssembler(inputCols=["f_movie", "f_user"], outputCol="features")
-    tr = assemble.transform(_bias_features(train, train))
-    model = LinearRegression(featuresCol="features", labelCol="rating", regParam=0.01).fit(tr)
+    tr = assemble.transform(_bias_features(train, train, leave_one_out=True))
+    model = LinearRegression(featuresCol="features", labelCol="rating", regParam=0.1).fit(tr)
     scored = model.transform(assemble.transform(_bias_features(train, test)))
     return scored.select("user_id", "movie_id", "rating",
                          F.least(F.greatest("prediction", F.lit(0.5)), F.lit(5.0)).alias("prediction"))
@@ -289,6 +321,9 @@ def recommend(ratings: DataFrame, k: int = 10, light_limit: int = 50) -> DataFra
     """ALS on explicit ratings (each user's latest rating held out when they have three or more);
     the k best movies each user has not rated in training.
 
+    The factors model the deviation from the training mean, so strong
+    regularisation pulls scores toward the mean rather than toward zero.
+
     Users with few training ratings take the top (k + limit) candidates in one
     blocked pass; heavier users get a candidate list long enough to survive
     removing everything they rated, so no user is short of k movies.
@@ -298,9 +333,10 @@ def recommend(ratings: DataFrame, k: int = 10, light_limit: int = 50) -> DataFra
     latest = F.max_by(F.struct("rated_at", "movie_id"), F.struct("rated_at", "movie_id")).over(w)
     marked = v.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_last", latest["movie_id"])
     train = marked.where((F.col("_n") < 3) | (F.col("movie_id") != F.col("_last"))).select("user_id", "movie_id", "rating")
-    als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=8, regParam=0.1, maxIter=10,
-              seed=SEED, coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(train)
+    mu = train.agg(F.avg("rating")).first()[0]
+    als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="_resid", rank=8, regParam=0.5, maxIter=10,
+              seed=SEED, coldStartStrategy="drop")
+    model = als.fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)))
     counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
     light = counts.where(F.col("_rated") <= light_limit)
     heavy = counts.where(F.col("_rated") > light_limit)
@@ -309,7 +345,7 @@ def recommend(ratings: DataFrame, k: int = 10, light_limit: int = 50) -> DataFra
     if heavy_max:
         recs = recs.unionByName(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_max)))
     flat = recs.select("user_id", F.posexplode("recommendations").alias("_p", "_r")).select(
-        "user_id", F.col("_r.movie_id").alias("movie_id"), F.col("_r.rating").cast("double").alias("score"), "_p")
+        "user_id", F.col("_r.movie_id").alias("movie_id"), (F.lit(mu) + F.col("_r.rating")).cast("double").alias("score"), "_p")
     unrated = flat.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     pos = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id")))
     return unrated.withColumn("position", pos.cast("int")).where(F.col("position") <= k).select(

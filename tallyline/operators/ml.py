@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.text import lower_tokens
 from tallyline.session import checkpoint_dir
 
@@ -121,8 +122,41 @@ def clean_item_sets(baskets: DataFrame) -> DataFrame:
                                                             .alias("items"))
 
 
-def similar_baskets(baskets: DataFrame, max_distance: float = 0.2, min_items: int = 5, tables: int = 12) -> DataFrame:
-    """Basket pairs within a Jaccard distance, found by MinHash LSH and verified exactly on the sets.
+def similar_baskets(baskets: DataFrame, max_distance: float = 0.2, min_items: int = 5) -> DataFrame:
+    """All basket pairs within a Jaccard distance, exactly, by prefix filtering.
+
+    Items are ordered rarest first. Two sets with Jaccard similarity s >= 1 - d
+    must share an item among the first |A| - ceil(s |A|) + 1 items of either
+    set, and their sizes must lie within a factor s of each other; so only
+    baskets sharing a rare prefix item are paired, and every candidate is
+    verified on the exact sets (Chaudhuri, Ganti and Kaushik, ICDE 2006;
+    Bayardo, Ma and Srikant, WWW 2007).
+    """
+    sim = 1.0 - max_distance
+    sets = clean_item_sets(baskets).where(F.size("items") >= min_items)
+    freq = sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("_f"))
+    ranked = (sets.select("basket_id", F.explode("items").alias("item"))
+              .join(broadcast_if_small(freq), "item")
+              .groupBy("basket_id").agg(F.sort_array(F.collect_list(F.struct("_f", "item"))).alias("_ordered")))
+    n = F.size("_ordered")
+    prefix_len = n - F.ceil(n * F.lit(sim) - F.lit(1e-9)) + 1
+    keyed = ranked.select("basket_id", n.alias("_n"), F.transform("_ordered", lambda x: x["item"]).alias("items"),
+                          F.explode(F.slice(F.transform("_ordered", lambda x: x["item"]), 1, prefix_len)).alias("_tok"))
+    a = keyed.select(F.col("basket_id").alias("basket_a"), F.col("_n").alias("_na"), F.col("items").alias("_ia"), "_tok")
+    b = keyed.select(F.col("basket_id").alias("basket_b"), F.col("_n").alias("_nb"), F.col("items").alias("_ib"), "_tok")
+    cand = (a.join(b, "_tok").where((F.col("basket_a") < F.col("basket_b"))
+                                    & (F.col("_nb") >= F.ceil(F.col("_na") * sim - 1e-9))
+                                    & (F.col("_nb") <= F.floor(F.col("_na") / sim + 1e-9)))
+            .dropDuplicates(["basket_a", "basket_b"]))
+    inter = F.size(F.array_intersect("_ia", "_ib"))
+    union = F.size(F.array_union("_ia", "_ib"))
+    exact = cand.select("basket_a", "basket_b", (1 - inter / union).alias("distance"))
+    return exact.where(F.col("distance") <= max_distance + 1e-12)
+
+
+def similar_baskets_lsh(baskets: DataFrame, max_distance: float = 0.2, min_items: int = 5, tables: int = 12) -> DataFrame:
+    """Approximate variant with MinHash LSH, verified exactly on the sets; its candidate buckets grow
+    quadratically when the same bundles recur, which the prefix-filtered join avoids.
 
     The filtered sets are checkpointed first so that the hashing never sees a
     basket the size filter removed.
@@ -214,23 +248,30 @@ def quality_classifier(documents: DataFrame, labels: DataFrame, holdout_mod: int
 
 def tuned_quality_model(documents: DataFrame, labels: DataFrame, model_path: str, folds: int = 3,
                         holdout_mod: int = 5) -> DataFrame:
-    """Cross-validated search over features and regularisation; the best model is saved, reloaded
-    and used to score the held-out documents."""
+    """Cross-validated search over regularisation; the best model is saved, reloaded and used to
+    score the held-out documents.
+
+    The text statistics are computed once and checkpointed, so the folds and
+    grid points only refit the small scaler and regression; the saved model
+    still starts from raw text.
+    """
     docs = labelled_documents(documents, labels).where(F.col("text").isNotNull())
     held = F.pmod(F.col("doc_id"), F.lit(holdout_mod)) == 0
-    pipe = quality_pipeline()
-    logistic = pipe.getStages()[3]
+    full = quality_pipeline()
+    stats_stage, rest = full.getStages()[0], full.getStages()[1:]
+    checkpoint_dir(docs.sparkSession)
+    train = stats_stage.transform(docs.where(~held)).drop("text").checkpoint(eager=True)
+    logistic = rest[-1]
     grid = (ParamGridBuilder().addGrid(logistic.regParam, [0.001, 0.01, 0.1])
             .addGrid(logistic.elasticNetParam, [0.0, 0.5]).build())
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
-                        numFolds=folds, seed=SEED, parallelism=2)
-    best = cv.fit(docs.where(~held)).bestModel
-    best.write().overwrite().save(model_path)
+    cv = CrossValidator(estimator=Pipeline(stages=rest), estimatorParamMaps=grid,
+                        evaluator=BinaryClassificationEvaluator(), numFolds=folds, seed=SEED, parallelism=4)
+    best = cv.fit(train).bestModel
+    PipelineModel(stages=[stats_stage] + best.stages).write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
-    stages = reloaded.stages
+    final = reloaded.stages[-1]
     return score_quality(reloaded, docs.where(held)).select(
-        "*", F.lit(stages[3].getRegParam()).alias("reg_param"),
-        F.lit(stages[3].getElasticNetParam()).alias("elastic_net"))
+        "*", F.lit(final.getRegParam()).alias("reg_param"), F.lit(final.getElasticNetParam()).alias("elastic_net"))
 
 
 # --------------------------------------------------------------------------- ratings
@@ -252,7 +293,24 @@ def _center_user(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def mean_centering(ratings: DataFrame) -> DataFrame:
-    """Each user's ratings as one frame: subtract the user's mean and dense-rank the movies.
+    """Subtract each user's mean rating and dense-rank the user's movies by rating.
+
+    The mean comes from a per-user aggregate joined back; the dense rank counts
+    the user's distinct rating values above each rating, and a user has at most
+    ten distinct values on the half-step scale, so no user's rows are gathered
+    in one place.
+    """
+    v = valid_ratings(ratings)
+    per_user = v.groupBy("user_id").agg(F.avg("rating").alias("_mean"),
+                                         F.collect_set("rating").alias("_values"))
+    j = v.join(per_user, "user_id")
+    rank = F.size(F.filter("_values", lambda x: x > F.col("rating"))) + 1
+    return j.select("user_id", "movie_id", "rating", (F.col("rating") - F.col("_mean")).alias("centered"),
+                    rank.cast("int").alias("user_rank"))
+
+
+def mean_centering_frames(ratings: DataFrame) -> DataFrame:
+    """The same transformation written as a per-user pandas function (grouped map).
 
     A user's group holds at most one row per movie of the catalogue, so every
     group is bounded however many raw ratings the user made.

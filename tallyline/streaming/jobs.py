@@ -275,19 +275,24 @@ def late_window_counts(spark: SparkSession, source: str, work: str, delay_minute
     not depend on restarts.
     """
     ckpt, out = _dirs(work, "late-counts")
+    seen: dict = {}  # latest event time (µs) per completed batch; rebuilt from the sink on (re)start
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         sp = batch.sparkSession
-        try:
-            earlier = sp.read.parquet(out).where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("_batch_max_us")).first()[0]
-        except Exception:  # no earlier batch has been written yet
-            earlier = None
-        if earlier is not None:
-            late = F.unix_micros("ts") < F.lit(int(earlier) - delay_minutes * 60_000_000)
+        if not seen:
+            try:
+                for r in sp.read.parquet(out).groupBy(BATCH_COLUMN).agg(F.max("_batch_max_us")).collect():
+                    seen[r[0]] = r[1]
+            except Exception:  # no batch has been written yet
+                pass
+        earlier = [m for b, m in seen.items() if b < batch_id and m is not None]
+        if earlier:
+            late = F.unix_micros("ts") < F.lit(max(earlier) - delay_minutes * 60_000_000)
         else:
             late = F.lit(False)
         tagged = batch.select("ts", "url", late.alias("_late"))
         batch_max = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        seen[batch_id] = batch_max
         counted = (tagged.where(~F.col("_late")).groupBy(F.window("ts", size).start.alias("window_start"), "url")
                    .agg(F.count(F.lit(1)).alias("views")))
         dropped = tagged.where("_late").agg(F.count(F.lit(1)).alias("views")).select(

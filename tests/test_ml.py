@@ -113,6 +113,10 @@ def test_mean_centering_against_pandas(spark, sf):
     j = got.merge(r, on=["user_id", "movie_id"], suffixes=("", "_r"))
     assert (j.rating == j.rating_r).all()
     assert np.allclose(j.groupby("user_id").centered.sum(), 0)
+    frames = ml.mean_centering_frames(tables.load(spark, sf, "ratings")).toPandas()
+    both = got.merge(frames, on=["user_id", "movie_id"])
+    assert len(both) == len(got) and (both.user_rank_x == both.user_rank_y).all()
+    assert np.allclose(both.centered_x, both.centered_y)
 
 
 def test_co_rating_product_against_pandas(spark, sf):

@@ -360,13 +360,26 @@ def _bias_features(train: DataFrame, rows: DataFrame, damping: float = 20.0, lea
     return out.select(*rows.columns, movie_mean.alias("f_movie"), (us / (un + damping)).alias("f_user"))
 
 
-def rating_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
-    """Ridge regression on damped movie means and user offsets learned from the earlier ratings.
+def rating_regression(ratings: DataFrame, cutoff: str = "2025-01-01", rank: int = 8, reg: float = 0.1) -> DataFrame:
+    """Predict later ratings with matrix factorisation (ALS) learned from the earlier ones.
 
-    Training features leave each row's own rating out, so the coefficients
-    only reflect what generalises to unseen ratings.
+    Ratings are modelled as the training mean plus a low-rank user-movie term;
+    users or movies unseen in training get the mean. Predictions are clipped
+    to the rating scale. (User and movie biases alone carry no signal in the
+    shop's ratings; the interaction term does.)
     """
     train, test = split_by_time(ratings, cutoff)
+    mu = train.agg(F.avg("rating")).first()[0]
+    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="_resid", rank=rank, regParam=reg, maxIter=10,
+                seed=SEED, coldStartStrategy="nan").fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)))
+    term = F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(F.lit(0.0))
+    pred = F.least(F.greatest(F.lit(mu) + term, F.lit(0.5)), F.lit(5.0))
+    return model.transform(test).select("user_id", "movie_id", "rating", pred.alias("prediction"))
+
+
+def bias_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
+    """Ridge regression on damped movie means and user offsets, with leave-one-out training features."""
+    train, test = split_by_time(ratings, cutoff)
     assemble = VectorAssembler(inputCols=["f_movie", "f_user"], outputCol="features")
     tr = assemble.transform(_bias_features(train, train, leave_one_out=True))
     model = LinearRegression(featuresCol="features", labelCol="rating", regParam=0.1).fit(tr)

@@ -39,3 +39,44 @@ def median(df: DataFrame, groups: list[str], value: str, name: str = "median", c
     if count_name:
         cols.append(F.col("_n").cast("bigint").alias(count_name))
     return out.select(*cols, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
+
+
+def exact_rank_value(df: DataFrame, value: str, k: int, buckets: int = 4096, gather_limit: int = 200_000):
+    """The k-th smallest non-null value (1-based) of a whole table, exactly, without a global sort.
+
+    Each pass counts the remaining candidates in equal-width buckets (one small
+    aggregation), keeps only the bucket holding rank k, and stops once the
+    candidates' distinct values, with their counts, are few enough to read.
+    """
+    rows = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    below = 0
+    for _ in range(64):
+        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+                         F.count_distinct("_v").alias("d")).first()
+        if stats["n"] == 0 or k - below > stats["n"]:
+            return None
+        if stats["d"] <= gather_limit or stats["lo"] == stats["hi"]:
+            counts = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("c")).orderBy("_v").collect()
+            seen = below
+            for r in counts:
+                seen += r["c"]
+                if seen >= k:
+                    return r["_v"]
+            return None
+        lo, hi = stats["lo"], stats["hi"]
+        b = F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(hi - lo) * buckets), F.lit(buckets - 1)).cast("int")
+        counts = sorted((r["b"], r["c"]) for r in rows.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
+        seen = below
+        for idx, c in counts:
+            if seen + c >= k:
+                rows = rows.where(b == idx)
+                below = seen
+                break
+            seen += c
+    raise RuntimeError("exact rank selection did not narrow down")
+
+
+def global_lower_median(df: DataFrame, value: str):
+    """The lower median (rank ceil(n / 2)) of a column over the whole table."""
+    n = df.where(F.col(value).isNotNull()).count()
+    return exact_rank_value(df, value, (n + 1) // 2) if n else None

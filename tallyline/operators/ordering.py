@@ -1,24 +1,30 @@
 """Sorting, consecutive row numbers and pairing rows with their predecessor.
 
 Consecutive numbering over a whole table follows the classic index-by-offset
-method: sort once with range partitioning, cut the lineage with a checkpoint,
-count each partition, and add each partition's offset. The driver only sees
-one small row per partition; no step gathers the table into one task.
+method: sort once with range partitioning, cut the lineage with a checkpoint
+(so every later pass sees the same partitions in the same order), count each
+partition, and add each partition's offset to the row's position inside it.
+The driver only sees one small row per partition, and everything stays in the
+JVM; no step gathers the table into one task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from itertools import chain
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyline.session import checkpoint_dir
 
+_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
-def _sorted_checkpoint(df: DataFrame, order_cols) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.orderBy(*order_cols).checkpoint(eager=True)
+
+def _lookup(mapping: dict, key):
+    """A literal map from partition index to a value (one entry per partition)."""
+    if not mapping:
+        return F.lit(None)
+    return F.element_at(F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items())), key)
 
 
 def number_rows(df: DataFrame, order_cols, name: str = "row_no", start: int = 1,
@@ -28,53 +34,27 @@ def number_rows(df: DataFrame, order_cols, name: str = "row_no", start: int = 1,
     The order must be total (ties only between identical rows) for the
     numbering to be reproducible.
     """
-    sorted_df = _sorted_checkpoint(df, order_cols)
-    prev_type = sorted_df.schema[previous_of].dataType if previous_of else T.LongType()
-    summary_schema = T.StructType([
-        T.StructField("pid", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("last", prev_type)])
-
-    def summarize(batches):
-        pid = TaskContext.get().partitionId()
-        n, last = 0, None
-        for pdf in batches:
-            if len(pdf):
-                n += len(pdf)
-                if previous_of:
-                    last = pdf[previous_of].iloc[-1]
-        yield pd.DataFrame({"pid": [pid], "n": [n], "last": [last]})
-
-    parts = sorted(sorted_df.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"])
+    checkpoint_dir(df.sparkSession)
+    sorted_df = df.orderBy(*order_cols).checkpoint(eager=True)
+    with_id = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    pid = F.shiftright("_mid", _SHIFT)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if previous_of:
+        aggs.append(F.max_by(previous_of, "_mid").alias("last"))
+    parts = sorted(with_id.groupBy(pid.alias("pid")).agg(*aggs).collect(), key=lambda r: r["pid"])
     offsets, carried = {}, {}
     running, last_seen = start, None
     for r in parts:
         offsets[r["pid"]] = running
         carried[r["pid"]] = last_seen
         running += r["n"]
-        if r["n"]:
+        if previous_of and r["last"] is not None:
             last_seen = r["last"]
-
-    fields = list(sorted_df.schema.fields) + [T.StructField(name, T.LongType())]
+    position = F.col("_mid") - F.shiftleft(pid, _SHIFT)
+    out = with_id.withColumn(name, (_lookup(offsets, pid) + position).cast("bigint"))
     if previous_of:
-        fields.append(T.StructField(previous_name or f"prev_{previous_of}", prev_type))
-    out_schema = T.StructType(fields)
-    integral = isinstance(prev_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-
-    def assign(batches):
-        pid = TaskContext.get().partitionId()
-        next_no, carry = offsets.get(pid, start), carried.get(pid)
-        for pdf in batches:
-            k = len(pdf)
-            pdf[name] = pd.Series(range(next_no, next_no + k), index=pdf.index, dtype="int64")
-            next_no += k
-            if previous_of:
-                column = pdf[previous_of]
-                if integral:
-                    column = column.astype("Int64")
-                prev = column.shift(1) if integral else column.astype(object).shift(1)
-                if k:
-                    prev.iloc[0] = pd.NA if (carry is None and integral) else carry
-                    carry = column.iloc[-1]
-                pdf[previous_name or f"prev_{previous_of}"] = prev
-            yield pdf
-
-    return sorted_df.mapInPandas(assign, out_schema)
+        prev_name = previous_name or f"prev_{previous_of}"
+        lag = F.lag(previous_of).over(Window.partitionBy(pid).orderBy("_mid"))
+        carry = _lookup({k: v for k, v in carried.items() if v is not None}, pid)
+        out = out.withColumn(prev_name, F.when(position == 0, carry.cast(df.schema[previous_of].dataType)).otherwise(lag))
+    return out.drop("_mid")

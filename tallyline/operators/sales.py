@@ -370,14 +370,25 @@ def product_year_totals(df: DataFrame) -> DataFrame:
 
 
 def rank_in_year(df: DataFrame) -> DataFrame:
+    """Competition rank, dense rank and row number of each product's total within its year.
+
+    Ranks are computed over the year's distinct totals, whose number is bounded
+    by the range of possible totals rather than by the number of products; each
+    product then takes the rank of its total, and ties are numbered by product
+    id within their (year, total) group.
+    """
     totals = product_year_totals(df)
+    distinct = totals.groupBy("year", "total").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("year").orderBy(F.col("total").desc_nulls_last())
-    w_rn = Window.partitionBy("year").orderBy(F.col("total").desc_nulls_last(), F.col("product_id").asc())
-    return totals.select(
-        "product_id", "year", "total",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.dense_rank().over(w).cast("int").alias("dense_rank"),
-        F.row_number().over(w_rn).cast("int").alias("row_number"))
+    ranked = distinct.select(
+        F.col("year").alias("_y"), F.col("total").alias("_t"),
+        (F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("_rank"),
+        F.row_number().over(w).alias("_dense"))
+    j = totals.join(ranked, (totals["year"] == ranked["_y"]) & totals["total"].eqNullSafe(ranked["_t"]))
+    tie = F.row_number().over(Window.partitionBy("year", "total").orderBy("product_id"))
+    return j.select("product_id", "year", "total", F.col("_rank").cast("int").alias("rank"),
+                    F.col("_dense").cast("int").alias("dense_rank"),
+                    (F.col("_rank") + tie - 1).cast("int").alias("row_number"))
 
 
 def year_neighbours(df: DataFrame) -> DataFrame:

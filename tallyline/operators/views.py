@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.quantiles import lower_median, median
+from tallyline.functions.quantiles import global_lower_median, lower_median, median
 from tallyline.functions.urls import canonical_page, page_of, query_string
 from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.ordering import number_rows
@@ -418,8 +418,7 @@ def quantile_bins(df: DataFrame, splits=(0.0, 50.0, 100.0, 200.0, 500.0, float("
 def scale_impute(df: DataFrame) -> DataFrame:
     """Fill missing and sentinel latencies with the exact lower median, then standardise and min-max scale."""
     lat = valid_latency()
-    med = lower_median(df.select(lat.alias("_v")), [], "_v", name="m").first()
-    fill = med["m"] if med is not None else None
+    fill = global_lower_median(df.select(lat.alias("_v")), "_v")
     filled = df.select("view_id", F.coalesce(lat, F.lit(fill)).cast("double").alias("filled"),
                        lat.isNull().alias("was_missing"))
     s = filled.agg(F.avg("filled").alias("mean"), F.stddev_samp("filled").alias("sd"),

@@ -188,3 +188,16 @@ def test_against_reference_sql(spark, duck, data_dir, name, fn):
 
 def test_month_columns_constant():
     assert MONTH_COLUMNS[0] == "amount_month_1" and len(MONTH_COLUMNS) == 12
+
+
+def test_rank_in_year_equals_plain_window(spark, data_dir):
+    from pyspark.sql import Window
+    df = tables.load(spark, os.path.join(data_dir, "sf0.01"), "year_sales")
+    t = ops.product_year_totals(df)
+    w = Window.partitionBy("year").orderBy(F.col("total").desc_nulls_last())
+    w2 = Window.partitionBy("year").orderBy(F.col("total").desc_nulls_last(), "product_id")
+    plain = t.select("product_id", "year", "total", F.rank().over(w).cast("int").alias("rank"),
+                     F.dense_rank().over(w).cast("int").alias("dense_rank"),
+                     F.row_number().over(w2).cast("int").alias("row_number"))
+    got = ops.rank_in_year(df)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0

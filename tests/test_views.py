@@ -192,3 +192,14 @@ def test_table_profile(views, views_pd):
     assert got["user_id"].nulls == views_pd.user_id.isna().sum()
     assert got["url"].distinct_values == views_pd.url.nunique()
     assert got["ts"].data_type == "timestamp" and len(got["ts"].min_value) == 26
+
+
+def test_exact_rank_selection_with_refinement(spark):
+    from tallyline.functions.quantiles import exact_rank_value
+    import random
+    rng = random.Random(5)
+    vals = [rng.random() * 1000 for _ in range(3000)] + [5.0] * 500
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    ordered = sorted(vals)
+    for k in (1, 1234, 1750, 3500):
+        assert exact_rank_value(df, "x", k, buckets=16, gather_limit=50) == ordered[k - 1]

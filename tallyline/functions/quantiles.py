@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 
 def _ranked(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Distinct values per group with their running count and the group's size; both windows share
+    one partitioning, so the counts are shuffled once. Whole-table ranks use exact_rank_value."""
+    if not groups:
+        raise ValueError("use exact_rank_value for a whole-table order statistic")
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w))
-    return ranked.join(sizes, groups, "inner") if groups else ranked.crossJoin(sizes)
+    return counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
 
 
 def lower_median(df: DataFrame, groups: list[str], value: str, name: str = "median") -> DataFrame:

@@ -121,32 +121,27 @@ def _out_of_range(group_range, year_range, month_range, group="product_group_id"
 def validate(df: DataFrame, group_range=(1, 9), year_range=(1900, 2021), month_range=(1, 100000)) -> DataFrame:
     """Count violations per rule; five rows always, the input is not changed.
 
-    One scan feeds a (product, year, group) aggregate from which every rule is
-    derived, so the raw table is shuffled once and only in combined form.
+    One scan and one aggregation per product give every rule: its rows,
+    distinct years (repeated keys are the difference), distinct groups, and
+    the rows with nulls or out-of-range values. The distinct counts are
+    pre-aggregated on (product, year) and (product, group) before the
+    shuffle, so a product with many rows is combined map-side.
     """
     all_cols = ["product_id", "product_group_id", "year"] + MONTH_COLUMNS
-    flagged = df.select(
-        "product_id", "year", "product_group_id",
-        any_null(all_cols).cast("int").alias("_null"),
-        _out_of_range(group_range, year_range, month_range).cast("int").alias("_oor"),
-    )
-    g = flagged.groupBy("product_id", "year", "product_group_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_null").alias("nulls"), F.sum("_oor").alias("oor"))
-    row_rules = g.agg(F.sum("n").alias("row_count"), F.sum("nulls").alias("null_value"),
-                      F.sum("oor").alias("out_of_range"))
-    row_rules = row_rules.select(F.explode(F.array(
-        F.struct(F.lit("row_count").alias("rule"), F.col("row_count").alias("violations")),
-        F.struct(F.lit("null_value").alias("rule"), F.col("null_value").alias("violations")),
-        F.struct(F.lit("out_of_range").alias("rule"), F.col("out_of_range").alias("violations")),
-    )).alias("r")).select("r.*")
-    dup = (g.groupBy("product_id", "year").agg(F.sum("n").alias("n"))
-           .agg(F.sum(F.col("n") - 1).alias("violations")).select(F.lit("duplicate_key").alias("rule"), "violations"))
-    mixed = (g.where(F.col("product_group_id").isNotNull()).groupBy("product_id")
-             .agg(F.count_distinct("product_group_id").alias("k"))
-             .agg(F.count_if(F.col("k") > 1).alias("violations"))
-             .select(F.lit("mixed_group").alias("rule"), "violations"))
-    out = row_rules.unionByName(dup).unionByName(mixed)
-    return out.select("rule", F.coalesce(F.col("violations").cast("bigint"), F.lit(0).cast("bigint")).alias("violations"))
+    per_product = df.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct("year")).alias("_keys"),
+        F.count_distinct("product_group_id").alias("_groups"),
+        F.count_if(any_null(all_cols)).alias("_nulls"),
+        F.count_if(_out_of_range(group_range, year_range, month_range)).alias("_oor"))
+    totals = per_product.agg(
+        F.sum("_rows").alias("row_count"), F.sum(F.col("_rows") - F.col("_keys")).alias("duplicate_key"),
+        F.sum("_nulls").alias("null_value"), F.count_if(F.col("_groups") > 1).alias("mixed_group"),
+        F.sum("_oor").alias("out_of_range"))
+    rules = ["row_count", "duplicate_key", "null_value", "mixed_group", "out_of_range"]
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r).cast("bigint"), F.lit(0).cast("bigint")).alias("violations"))
+        for r in rules])))
 
 
 def clean_load_reasons(df: DataFrame, group_range=(1, 9), year_range=(1900, 2021),

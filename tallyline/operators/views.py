@@ -22,6 +22,7 @@ from tallyline.functions.urls import canonical_page, page_of, query_string
 from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.ordering import number_rows
 from tallyline.operators.sales import dedup_keys
+from tallyline.session import checkpoint_dir
 
 VIEW_COLUMNS = ["view_id", "ts", "received_at", "user_id", "url", "status", "zip_code", "variant",
                 "latency_ms", "referrer", "user_agent"]
@@ -151,11 +152,34 @@ def calendar_parts(df: DataFrame, origin: str = "2026-03-01") -> DataFrame:
 
 # --------------------------------------------------------------------------- urls
 
+# Daily report per canonical page over the first-received copy of each view.
+DAILY_REPORT_SQL = r"""
+WITH firsts AS (
+  SELECT * FROM page_views QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY received_at) = 1
+), pages AS (
+  SELECT CAST(ts AS DATE) AS view_date, regexp_replace(lower(url), '(?s)\?.*$', '') AS p, view_id, user_id, status,
+         CASE WHEN latency_ms >= 0 THEN latency_ms END AS lat
+  FROM firsts
+)
+SELECT view_date, CASE WHEN ends_with(p, '/') THEN left(p, length(p) - 1) ELSE p END AS page,
+       count(DISTINCT view_id) AS views, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE status >= 500) / count(*) AS error_rate,
+       quantile_disc(lat, 0.5) AS median_latency
+FROM pages GROUP BY ALL
+"""
+
+
 def daily_report(df: DataFrame) -> DataFrame:
-    """Per UTC day and canonical page: views, users, error rate and lower-median latency."""
+    """Per UTC day and canonical page: views, users, error rate and lower-median latency.
+
+    The first-received copy of each view is found once (a sort-based reduction
+    by view id) and its narrow projection checkpointed, so the counts and the
+    median both read it instead of repeating the deduplication.
+    """
+    checkpoint_dir(df.sparkSession)
     rows = first_copy_per_view(df).select(
         F.to_date("ts").alias("view_date"), page_of("url").alias("page"), "view_id", "user_id", "status",
-        valid_latency().alias("_lat"))
+        valid_latency().alias("_lat")).checkpoint(eager=True)
     agg = rows.groupBy("view_date", "page").agg(
         F.count_distinct("view_id").alias("views"), F.count_distinct("user_id").alias("users"),
         (F.count_if(F.col("status") >= 500) / F.count(F.lit(1))).alias("error_rate"))

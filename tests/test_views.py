@@ -33,7 +33,7 @@ def views_pd(data_dir):
 @pytest.mark.parametrize("name, fn", [
     ("TRAFFIC_STATS_SQL", ops.traffic_stats), ("ZIP_DISTINCT_SQL", ops.zip_distinct),
     ("STATUS_PIVOT_SQL", ops.status_pivot), ("CALENDAR_PARTS_SQL", ops.calendar_parts),
-    ("MEDIAN_LATENCY_SQL", ops.median_latency),
+    ("MEDIAN_LATENCY_SQL", ops.median_latency), ("DAILY_REPORT_SQL", ops.daily_report),
 ])
 def test_against_reference_sql(duck, views, name, fn):
     assert rows_of(fn(views).collect()) == rows_of(duck.execute(getattr(ops, name)).fetchall())

@@ -276,6 +276,27 @@ def tuned_quality_model(documents: DataFrame, labels: DataFrame, model_path: str
 
 # --------------------------------------------------------------------------- ratings
 
+_VALID_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE rating BETWEEN 0.5 AND 5.0
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+"""
+
+# Mean-centred ratings and the dense rank of each rating within its user.
+MEAN_CENTERING_SQL = f"""
+WITH v AS ({_VALID_RATINGS_SQL})
+SELECT user_id, movie_id, rating, rating - avg(rating) OVER (PARTITION BY user_id) AS centered,
+       CAST(dense_rank() OVER (PARTITION BY user_id ORDER BY rating DESC) AS INT) AS user_rank
+FROM v
+"""
+
+# Entries of R^T R for the user-by-movie rating matrix, with the users behind each entry.
+CO_RATING_SQL = f"""
+WITH v AS ({_VALID_RATINGS_SQL})
+SELECT a.movie_id AS movie_i, b.movie_id AS movie_j, sum(a.rating * b.rating) AS value, count(*) AS users
+FROM v a JOIN v b ON a.user_id = b.user_id GROUP BY ALL
+"""
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Non-null ratings within 0.5..5.0, the latest per (user, movie), ties to the larger rating."""
     r = ratings.where(F.col("rating").between(0.5, 5.0))

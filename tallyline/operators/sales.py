@@ -364,6 +364,59 @@ def product_year_totals(df: DataFrame) -> DataFrame:
     return df.groupBy("product_id", "year").agg(cells_total_agg().alias("total"))
 
 
+_PRODUCT_YEAR_TOTALS_SQL = f"SELECT product_id, year, CAST(sum({_MONTHS_LENIENT_SQL}) AS BIGINT) AS total FROM year_sales GROUP BY ALL"
+
+# Rank, dense rank and row number of each product's yearly total within the year.
+RANK_IN_YEAR_SQL = f"""
+WITH t AS ({_PRODUCT_YEAR_TOTALS_SQL})
+SELECT product_id, year, total,
+  CAST(rank() OVER (PARTITION BY year ORDER BY total DESC NULLS LAST) AS INT) AS rank,
+  CAST(dense_rank() OVER (PARTITION BY year ORDER BY total DESC NULLS LAST) AS INT) AS dense_rank,
+  CAST(row_number() OVER (PARTITION BY year ORDER BY total DESC NULLS LAST, product_id) AS INT) AS row_number
+FROM t
+"""
+
+# Previous and next recorded year of each product with their totals.
+YEAR_NEIGHBOURS_SQL = f"""
+WITH t AS ({_PRODUCT_YEAR_TOTALS_SQL})
+SELECT product_id, year, total,
+  lag(year) OVER w AS prev_year, lag(total) OVER w AS prev_total,
+  lead(year) OVER w AS next_year, lead(total) OVER w AS next_total,
+  total - lag(total) OVER w AS change
+FROM t WINDOW w AS (PARTITION BY product_id ORDER BY year)
+"""
+
+# Running totals and three-row and three-year moving totals per product.
+RUNNING_TOTALS_SQL = f"""
+WITH t AS ({_PRODUCT_YEAR_TOTALS_SQL})
+SELECT product_id, year, total,
+  CAST(sum(total) OVER (PARTITION BY product_id ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total,
+  CAST(sum(total) OVER (PARTITION BY product_id ORDER BY year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS last3_rows,
+  CAST(sum(total) OVER (PARTITION BY product_id ORDER BY year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS last3_years
+FROM t
+"""
+
+# Quarterly and half-year totals with renamed identifiers.
+QUARTER_COLUMNS_SQL = (
+    "SELECT product_id AS product, product_group_id AS grp, year, "
+    + ", ".join(f"{' + '.join(f'CAST({c} AS BIGINT)' for c in MONTH_COLUMNS[i:i + 3])} AS q{i // 3 + 1}" for i in (0, 3, 6, 9))
+    + ", " + " + ".join(f"CAST({c} AS BIGINT)" for c in MONTH_COLUMNS[0:6]) + " AS half1, "
+    + " + ".join(f"CAST({c} AS BIGINT)" for c in MONTH_COLUMNS[6:12]) + " AS half2 FROM year_sales"
+)
+
+# Whether each product has any row in 2000..2009.
+SOLD_IN_PERIOD_SQL = "SELECT product_id, bool_or(year BETWEEN 2000 AND 2009) AS sold_in_period FROM year_sales GROUP BY product_id"
+
+# Each product's totals in 2000 and 2001, kept when present in either year.
+YEAR_OVER_YEAR_SQL = f"""
+WITH a AS (SELECT product_id, sum({_MONTHS_LENIENT_SQL}) AS t FROM year_sales WHERE year = 2000 GROUP BY product_id),
+     b AS (SELECT product_id, sum({_MONTHS_LENIENT_SQL}) AS t FROM year_sales WHERE year = 2001 GROUP BY product_id)
+SELECT coalesce(a.product_id, b.product_id) AS product_id, CAST(a.t AS BIGINT) AS total_y,
+       CAST(b.t AS BIGINT) AS total_next, CAST(b.t - a.t AS BIGINT) AS change
+FROM a FULL OUTER JOIN b ON a.product_id = b.product_id
+"""
+
+
 def rank_in_year(df: DataFrame) -> DataFrame:
     """Competition rank, dense rank and row number of each product's total within its year.
 

@@ -246,6 +246,14 @@ def canonicalize(spark: SparkSession, df: DataFrame, function_name: str = "canon
 WATCHED_ZIPS = [10071, 10094, 10103, 10312, 10174]
 
 
+# Failed views of logged-in visitors from the watched zip codes on product or checkout pages.
+ERROR_VIEWS_SQL = f"""
+SELECT * FROM page_views
+WHERE (status >= 500 OR status = 404) AND user_id IS NOT NULL AND zip_code IN ({", ".join(map(str, WATCHED_ZIPS))})
+  AND (starts_with(url, '/product/') OR starts_with(url, '/checkout')) AND latency_ms >= 0
+"""
+
+
 def error_views(df: DataFrame, zips=WATCHED_ZIPS) -> DataFrame:
     status = F.col("status")
     keep = (((status >= 500) | (status == 404)) & F.col("user_id").isNotNull() & F.col("zip_code").isin(list(zips))
@@ -275,6 +283,13 @@ def member_enrich(views: DataFrame, members: DataFrame) -> DataFrame:
         "view_id", "ts", "user_id", "url", "status", "handle", "age")
 
 
+# The ten most viewed urls, ties by url.
+TOP_URLS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY views DESC, url) AS INT) AS rank, url, views
+FROM (SELECT url, count(*) AS views FROM page_views GROUP BY url ORDER BY views DESC, url LIMIT 10)
+"""
+
+
 def top_urls(df: DataFrame, k: int = 10) -> DataFrame:
     counts = df.groupBy("url").agg(F.count(F.lit(1)).alias("views"))
     top = counts.orderBy(F.col("views").desc(), F.col("url").asc()).limit(k)

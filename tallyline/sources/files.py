@@ -7,6 +7,7 @@ is inferred by scanning data.
 
 from __future__ import annotations
 
+import fnmatch
 import time
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -116,10 +117,50 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
 
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """One row per file: path, modification time, length and bytes, zero-byte files included.
+
+    Spark's binary-file source skips empty files, so those are found by a
+    metadata listing of the folder and added with empty content; the bytes of
+    every other file are read by the source itself.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+    files = reader.load(path)
+    empty = [(p, t) for p, t in _empty_files(spark, path) if not glob or fnmatch.fnmatch(p.rsplit("/", 1)[-1], glob)]
+    if not empty:
+        return files
+    extra = spark.createDataFrame(empty, "path string, modificationTime timestamp").select(
+        "path", "modificationTime", F.lit(0).cast("bigint").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    return files.unionByName(extra)
+
+
+def _empty_files(spark: SparkSession, path: str):
+    """(path, modification time) of the zero-byte files under ``path``, from the filesystem listing
+    (the operating system's for local folders, Hadoop's for other filesystems)."""
+    import datetime as dt
+    import os
+    if path.startswith("file:") or "://" not in path:
+        local = path.replace("file://", "").replace("file:", "")
+        found = []
+        for root, _, names in os.walk(local):
+            for name in names:
+                full = os.path.join(root, name)
+                if not name.startswith((".", "_")) and os.path.getsize(full) == 0:
+                    stamp = dt.datetime.fromtimestamp(os.path.getmtime(full), dt.timezone.utc)
+                    found.append(("file:" + os.path.abspath(full), stamp))
+        return found
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, it = [], fs.listFiles(hpath, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith((".", "_")):
+            found.append((status.getPath().toString(),
+                          dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)))
+    return found
 
 
 # --------------------------------------------------------------------------- LIBSVM

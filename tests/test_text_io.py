@@ -127,3 +127,12 @@ def test_schema_merge(spark):
     spark.createDataFrame([(3, "x")], "a int, c string").write.parquet(base + "/k=2")
     got = sorted(tuple(r) for r in files.read_merged(spark, base).select("a", "b", "c", "k").collect())
     assert got == [(1, 2, None, 1), (3, None, "x", 2)]
+
+
+def test_binary_files_include_empty_ones(spark):
+    folder = tempfile.mkdtemp(prefix="bin-")
+    for name, data in (("1.txt", "héllo".encode("utf-8")), ("2.txt", b""), ("3.dat", b"x")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    got = {r.path.rsplit("/", 1)[-1]: (r.length, bytes(r.content)) for r in files.read_binary_files(spark, folder, "*.txt").collect()}
+    assert got == {"1.txt": (6, "héllo".encode("utf-8")), "2.txt": (0, b"")}

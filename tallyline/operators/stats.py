@@ -7,6 +7,8 @@ statistics; only the small result matrices (12 x 12) come to the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import ChiSquareTest, Correlation, KolmogorovSmirnovTest, Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +81,15 @@ def hypothesis_tests(spark: SparkSession, views: DataFrame) -> DataFrame:
     logs = views.where(F.col("latency_ms") > 0).select(F.log("latency_ms").alias("x"))
     m = logs.agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")).first()
     ks = KolmogorovSmirnovTest.test(logs, "x", "norm", float(m["mean"]), float(m["sd"])).first()
+    n = logs.count()
     rows = [("chi_square", float(chi.statistics[0]), int(chi.degreesOfFreedom[0]), float(chi.pValues[0])),
-            ("ks_normal", float(ks.statistic), None, float(ks.pValue))]
+            ("ks_normal", float(ks.statistic), None, kolmogorov_sf(math.sqrt(n) * float(ks.statistic)))]
     return spark.createDataFrame(rows, "test string, statistic double, df int, p_value double")
+
+
+def kolmogorov_sf(x: float, terms: int = 100) -> float:
+    """P(K > x) for the asymptotic Kolmogorov distribution: 2 * sum (-1)^(k-1) exp(-2 k^2 x^2)."""
+    if x <= 0:
+        return 1.0
+    total = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * x * x) for k in range(1, terms + 1))
+    return min(1.0, max(0.0, 2.0 * total))

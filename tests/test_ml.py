@@ -31,6 +31,11 @@ def test_student_t_p_values():
     assert abs(_t_two_sided_p(1.959963984540054, 1e7) - 0.05) < 1e-5
 
 
+def test_kolmogorov_tail():
+    assert abs(stats.kolmogorov_sf(1.3580986) - 0.05) < 1e-6
+    assert abs(stats.kolmogorov_sf(1.6276236) - 0.01) < 1e-6
+
+
 def test_month_statistics_against_pandas(spark, sf):
     df = tables.load(spark, sf, "year_sales")
     m = load_pd(sf, "year_sales")[MONTH_COLUMNS].dropna().astype(float)

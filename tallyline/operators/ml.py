@@ -34,8 +34,14 @@ SEED = 42
 # --------------------------------------------------------------------------- vectors
 
 def embedding_vectors(df: DataFrame) -> DataFrame:
-    return df.select("vec_id", "label", array_to_vector(F.transform("embedding", lambda x: x.cast("double")))
-                     .alias("features"))
+    """Embeddings as double vectors; rows whose embedding is missing or has a missing element, or whose
+    length differs from the table's usual length, are left out."""
+    usable = df.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull()))
+    dims = usable.groupBy(F.size("embedding").alias("d")).count().orderBy(F.col("count").desc(), "d").first()
+    if dims is not None:
+        usable = usable.where(F.size("embedding") == dims["d"])
+    return usable.select("vec_id", "label", array_to_vector(F.transform("embedding", lambda x: x.cast("double")))
+                         .alias("features"))
 
 
 def cluster_embeddings(df: DataFrame, k: int | None = None, max_iter: int = 200) -> DataFrame:
@@ -202,7 +208,8 @@ def frequent_sequences(sequences: DataFrame, min_support: float = 0.02, max_leng
 # --------------------------------------------------------------------------- documents
 
 def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    return documents.join(labels.select("doc_id", F.col("quality").cast("double").alias("label")), "doc_id")
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("label"))
+    return documents.join(known, "doc_id")
 
 
 # Text statistics of a document, all built-in expressions: share of letters, upper-case letters,
@@ -395,7 +402,8 @@ def rating_regression(ratings: DataFrame, cutoff: str = "2025-01-01", rank: int
                 seed=SEED, coldStartStrategy="nan").fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)))
     term = F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(F.lit(0.0))
     pred = F.least(F.greatest(F.lit(mu) + term, F.lit(0.5)), F.lit(5.0))
-    return model.transform(test).select("user_id", "movie_id", "rating", pred.alias("prediction"))
+    return model.transform(test).select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
+                                        pred.alias("prediction"))
 
 
 def bias_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:

@@ -53,6 +53,18 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
             .select(*lcols, F.col("_match.id").alias(right_id), F.col("_match.t").alias(right_time)))
 
 
+# Each user's sorted distinct urls and rated movies side by side, with row counts.
+ACTIVITY_COGROUP_SQL = """
+WITH v AS (SELECT user_id, list_sort(list_distinct(list(url))) AS urls, count(*) AS views
+           FROM page_views WHERE user_id IS NOT NULL GROUP BY user_id),
+     r AS (SELECT user_id, list_sort(list_distinct(list(movie_id))) AS movies, count(*) AS ratings
+           FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT coalesce(v.user_id, r.user_id) AS user_id, coalesce(v.urls, []) AS urls, coalesce(r.movies, []) AS movies,
+       coalesce(v.views, 0) AS views, coalesce(r.ratings, 0) AS ratings
+FROM v FULL OUTER JOIN r ON v.user_id = r.user_id
+"""
+
+
 def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
                   left_list: str, right_list: str, left_count: str, right_count: str) -> DataFrame:
     """Per key: each side's sorted distinct values and row count, side by side; empty lists for a

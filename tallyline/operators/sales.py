@@ -262,6 +262,14 @@ def group_year_grid(df: DataFrame) -> DataFrame:
 BANDS = [("tiny", 0, 200000), ("small", 200000, 500000), ("medium", 500000, 800000), ("large", 800000, 1200001)]
 
 
+# Each row's strict total placed in the band whose [low, high) holds it.
+TOTAL_BANDS_SQL = f"""
+WITH r AS (SELECT product_id, year, {_MONTHS_SUM_SQL} AS total FROM year_sales),
+     b AS (SELECT * FROM (VALUES {", ".join(f"('{n}', {lo}, {hi})" for n, lo, hi in BANDS)}) AS b(band, low, high))
+SELECT r.product_id, r.year, r.total, b.band FROM r LEFT JOIN b ON r.total >= b.low AND r.total < b.high
+"""
+
+
 def total_bands(df: DataFrame, bands: DataFrame) -> DataFrame:
     """Band each row's strict total by ``low <= total < high`` against a small band table.
 

@@ -277,6 +277,13 @@ def weighted_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFra
 
 # --------------------------------------------------------------------------- enrichment and grouping
 
+# Views of known members with the member's cleaned handle and age.
+MEMBER_ENRICH_SQL = """
+SELECT v.view_id, v.ts, v.user_id, v.url, v.status, lower(trim(m.handle)) AS handle, m.age
+FROM page_views v JOIN members m ON v.user_id = m.member_id
+"""
+
+
 def member_enrich(views: DataFrame, members: DataFrame) -> DataFrame:
     dim = members.select(F.col("member_id").alias("user_id"), F.lower(F.trim("handle")).alias("handle"), "age")
     return views.join(broadcast_if_small(dim), "user_id", "inner").select(

@@ -201,3 +201,9 @@ def test_rank_in_year_equals_plain_window(spark, data_dir):
                      F.row_number().over(w2).cast("int").alias("row_number"))
     got = ops.rank_in_year(df)
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_total_bands_against_reference_sql(spark, duck, data_dir):
+    df = tables.load(spark, os.path.join(data_dir, "sf0.01"), "year_sales")
+    bands = spark.createDataFrame(ops.BANDS, "band string, low bigint, high bigint")
+    assert rows_of(ops.total_bands(df, bands).collect()) == rows_of(duck.execute(ops.TOTAL_BANDS_SQL).fetchall())

@@ -203,3 +203,12 @@ def test_exact_rank_selection_with_refinement(spark):
     ordered = sorted(vals)
     for k in (1, 1234, 1750, 3500):
         assert exact_rank_value(df, "x", k, buckets=16, gather_limit=50) == ordered[k - 1]
+
+
+def test_enrich_and_cogroup_against_reference_sql(spark, duck, data_dir, views):
+    folder = os.path.join(data_dir, "sf0.01")
+    enriched = ops.member_enrich(views, tables.load(spark, folder, "members"))
+    assert rows_of(enriched.collect()) == rows_of(duck.execute(ops.MEMBER_ENRICH_SQL).fetchall())
+    co = joins.cogroup_lists(views, tables.load(spark, folder, "ratings"), "user_id", "url", "movie_id",
+                             "urls", "movies", "views", "ratings")
+    assert rows_of(co.collect()) == rows_of(duck.execute(joins.ACTIVITY_COGROUP_SQL).fetchall())

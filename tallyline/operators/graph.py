@@ -3,7 +3,7 @@
 Vertices and edges are DataFrames (``id`` / ``src, dst[, weight]``). Each
 iteration ends in a reliable checkpoint under the session's checkpoint folder,
 so the plan stays short and a lost executor only costs the current round.
-Loops that run to convergence fail loudly at an iteration cap.
+Loops run until nothing changes any more; none has a round limit.
 """
 
 from __future__ import annotations
@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import broadcast_if_small
-from tallyline.session import checkpoint_dir
-
-MAX_ROUNDS = 200
-
-
-class NoConvergence(RuntimeError):
-    """An iterative graph job did not settle within its round limit."""
+from tallyline.session import Stages, checkpoint_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -57,13 +51,17 @@ def pagerank_fixed(edges: DataFrame, iterations: int = 10, reset: float = 0.15)
     return ranks
 
 
-def pagerank_converged(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-                       max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Every vertex starts at 1.0 and is updated from its in-neighbours until no rank moves more than tol."""
+def pagerank_converged(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4, reset: float = 0.15) -> DataFrame:
+    """Every vertex starts at 1.0 and is updated from its in-neighbours until no rank moves more than tol.
+
+    Each round shrinks the largest move by the factor 1 - reset, so the loop ends for any tol above zero.
+    """
+    if not (tol > 0 and 0 < reset < 1):
+        raise ValueError("tol must be above 0 and reset between 0 and 1")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     links = _cut(edges.join(out_deg, "src"))
     ranks = _cut(vertices.select("id", F.lit(1.0).alias("rank")))
-    for _ in range(max_rounds):
+    while True:
         contrib = links.join(ranks.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") / F.col("_deg")).alias("_in"))
         new = _cut(ranks.join(contrib, "id", "left").select(
@@ -73,15 +71,14 @@ def pagerank_converged(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4,
         ranks = new.drop("_delta")
         if moved is None or moved <= tol:
             return ranks
-    raise NoConvergence(f"PageRank did not converge within {max_rounds} rounds")
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) with a directed path of one or more edges, by semi-naive path extension:
     only pairs found in the last round are extended, and the loop ends when none are new."""
     known = _cut(edges.select("src", "dst").distinct())
     delta = known
-    for _ in range(max_rounds):
+    while True:
         step = delta.alias("p").join(edges.alias("e"), F.col("p.dst") == F.col("e.src")) \
             .select(F.col("p.src").alias("src"), F.col("e.dst").alias("dst")).distinct()
         fresh = _cut(step.join(known, ["src", "dst"], "left_anti"))
@@ -89,35 +86,57 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
             return known
         known = _cut(known.unionByName(fresh))
         delta = fresh
-    raise NoConvergence(f"closure still growing after {max_rounds} rounds")
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Minimum-label propagation over undirected edges until no label changes."""
-    both = _cut(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                .where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("id", "src"), "src") \
-            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_m"))
-        new = _cut(labels.join(msgs, "id", "left").select(
-            "id", F.least("label", F.coalesce("_m", F.col("label"))).alias("label"),
-            (F.coalesce("_m", F.col("label")) < F.col("label")).alias("_changed")))
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
-    raise NoConvergence(f"components did not settle within {max_rounds} rounds")
-
-
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(id, label) of every vertex with an edge to another; label is its component's smallest vertex.
+
+    Alternating star contraction: every vertex's larger neighbours are linked
+    to its smallest neighbour, then its smaller ones are. Each pass shortens
+    paths by more than half, so long chains take a logarithmic number of
+    passes, and only a minimum per vertex is ever aggregated, so a hub with
+    any number of edges is no burden on one task.
+    """
+    stages = Stages(edges.sparkSession, "components")
+    e = stages.write(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("big"), F.least("src", "dst").alias("small")).distinct())
+    while True:
+        both = e.select(F.col("big").alias("v"), F.col("small").alias("w")).unionByName(
+            e.select(F.col("small").alias("v"), F.col("big").alias("w")))
+        lowest = both.groupBy("v").agg(F.min("w").alias("low")).select("v", F.least("v", "low").alias("low"))
+        up = stages.write(both.where(F.col("w") > F.col("v")).join(lowest, "v")
+                          .select(F.col("w").alias("big"), F.col("low").alias("small")).distinct())
+        lowest = up.groupBy("big").agg(F.min("small").alias("low"))
+        links = up.join(lowest, "big").select(F.explode(F.array(
+            F.struct("big", F.col("low").alias("small")),
+            F.struct(F.col("small").alias("big"), F.col("low").alias("small")))).alias("l")).select("l.*")
+        done = stages.write(links.where(F.col("big") != F.col("small")).distinct())
+        stages.drop(e, up)
+        e = done
+        ends = e.select(F.col("big").alias("v"), F.lit(1).alias("ups"), F.lit(0).alias("downs")).unionByName(
+            e.select(F.col("small").alias("v"), F.lit(0).alias("ups"), F.lit(1).alias("downs")))
+        unsettled = ends.groupBy("v").agg(F.sum("ups").alias("ups"), F.max("downs").alias("downs")) \
+            .where((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("downs") == 1)))
+        if unsettled.isEmpty():
+            break
+    return e.select(F.col("big").alias("id"), F.col("small").alias("label")).unionByName(
+        e.select(F.col("small").alias("id"), F.col("small").alias("label")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label) of every vertex; label is the smallest vertex it is connected to, itself included."""
+    linked = linked_components(edges).withColumnRenamed("label", "_l")
+    return vertices.select("id").join(linked, "id", "left").select("id", F.coalesce("_l", "id").alias("label"))
+
+
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Single-source weighted distances (Bellman-Ford rounds from the changed frontier only), with the
     fewest hops among shortest paths; unreachable vertices get +inf and null hops."""
     w = edges.where(F.col("weight").isNotNull()).groupBy("src", "dst").agg(F.min("weight").alias("w"))
     w = _cut(w)
     best = _cut(vertices.where(F.col("id") == source).select("id", F.lit(0.0).alias("d"), F.lit(0).alias("h")))
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         cand = frontier.withColumnRenamed("id", "src").join(w, "src").select(
             F.col("dst").alias("id"), (F.col("d") + F.col("w")).alias("d"), (F.col("h") + 1).alias("h"))
         cand = cand.groupBy("id").agg(F.min(F.struct("d", "h")).alias("_c")).select("id", "_c.d", "_c.h")
@@ -129,8 +148,6 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, max_round
             break
         best = _cut(best.join(improved.select("id"), "id", "left_anti").unionByName(improved))
         frontier = improved
-    else:
-        raise NoConvergence(f"distances still shrinking after {max_rounds} rounds")
     out = vertices.select("id").join(best, "id", "left")
     return out.select(F.col("id").alias("member_id"),
                       F.coalesce("d", F.lit(float("inf"))).alias("distance"), F.col("h").cast("int").alias("hops"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session properties this library reads.
 SCRATCH_DIR_KEY = "spark.tallyline.scratch.dir"
@@ -75,3 +75,37 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/tallyline-scratch"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+class Stages:
+    """Written intermediate tables of one job, in the session's shared folder.
+
+    A written table cuts the plan's lineage, survives the loss of any executor
+    and is read again without recomputing what made it. ``drop`` removes only
+    tables that this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, purpose)
+        self._paths: dict[int, str] = {}
+        self._count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write a table once and return it as read back."""
+        self._count += 1
+        path = f"{self.root}/{self._count:04d}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(table)] = path
+        table._stage_owner = self  # keeps id(table) valid while the table is in use
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove written tables that nothing will read any more."""
+        jvm = self.spark._jvm
+        for table in tables:
+            path = self._paths.pop(id(table), None)
+            if path:
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)

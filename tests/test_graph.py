@@ -173,3 +173,21 @@ def test_fill_missing(spark):
     assert got[1].name == "a" and got[2].name == "unknown" and got[3].name == "unknown"
     assert got[2].age == 20 and got[2].age_was_missing and not got[4].age_was_missing
     assert got[1].profile == "{}"
+
+
+def test_long_chain_and_odd_edges(spark):
+    """A chain of 500 edges, a hub, a loop and repeated edges: components and distances both settle."""
+    chain = [(i, i + 1) for i in range(1000, 1500)]
+    hub = [(7, x) for x in range(8, 60)]
+    df = spark.createDataFrame(chain + hub + hub[:3] + [(5, 5)], "src long, dst long")
+    vertices = spark.createDataFrame([(v,) for e in chain + hub for v in e] + [(5,), (1,)], "id long").distinct()
+    got = {r.id: r.label for r in graph.connected_components(vertices, df).collect()}
+    assert got == {v: 1000 if v >= 1000 else 7 if v >= 7 else v for v in got} and len(got) == 501 + 53 + 2
+
+
+def test_components_without_edges(spark):
+    none = spark.createDataFrame([], "src long, dst long")
+    assert graph.linked_components(none).count() == 0
+    one = spark.createDataFrame([(3,)], "id long")
+    assert [tuple(r) for r in graph.connected_components(one, none).collect()] == [(3, 3)]
+

@@ -13,8 +13,9 @@ connected components of those links.
    dealt out in blocks, each with the node's smallest set as a common pivot.
 3. Leaves compare sketches exhaustively and name the strongest candidate links
    that hold their sets together. Those are confirmed on the full shingle sets.
-4. Where a candidate failed, or blocks of one node stayed apart, every remaining
-   candidate pair across groups is compared and confirmed as well.
+4. Where a candidate failed, or blocks of one node stayed apart, the remaining
+   candidates across groups are compared on full sets too, until none can join
+   two groups any more.
 
 The number of trees follows from the chance of missing a link that the caller
 accepts. No task ever holds a whole large group, and pairs inside a group that
@@ -47,19 +48,25 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hasher():
+def word_hasher(fold: bool = True, marks_apart: bool = False):
     """A function from a text to the 64-bit hashes of its words, in order.
 
     Words are runs of characters other than ASCII white space, A-Z in lower
-    case. A word's hash is its polynomial in an odd base, read off running sums
+    case with ``fold``. With ``marks_apart`` a run of ASCII punctuation is a
+    word of its own. A word's hash is its polynomial in an odd base, read off running sums
     over the bytes, so that no word becomes a Python object.
     """
     blanks = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
     inverse = np.uint64(pow(int(_ODD), -1, 2**64))
     powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+    kind = np.ones(256, np.int8)  # 0: blank, 1: word, 2: punctuation
+    kind[32] = 0
+    if marks_apart:
+        kind[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 
     def hashes(text: str | None) -> np.ndarray:
-        data = (text or "").encode("utf-8", "surrogatepass").lower().translate(blanks)
+        data = (text or "").encode("utf-8", "surrogatepass").translate(blanks)
+        data = data.lower() if fold else data
         parts, at = [], 0
         while at < len(data):  # in pieces that end between words
             end = data.find(b" ", at + 500_000)
@@ -70,12 +77,13 @@ def word_hasher():
                     steps = np.full(len(raw) + 1, base, np.uint64)
                     steps[0] = 1
                     powers[k] = np.multiply.accumulate(steps)
-            inside = np.zeros(len(raw) + 2, np.int8)
-            inside[1:-1] = raw != 32
-            turns = np.flatnonzero(np.diff(inside))
+            kinds = np.zeros(len(raw) + 2, np.int8)
+            kinds[1:-1] = kind[raw]
+            turns = np.flatnonzero(kinds[1:] != kinds[:-1])
             sums = np.zeros(len(raw) + 1, np.uint64)
             np.cumsum((raw + np.uint64(1)) * powers[0][:len(raw)], out=sums[1:])
-            first, last = turns[::2], turns[1::2]
+            starts = np.flatnonzero(kinds[turns + 1])  # a run lasts until the next turn
+            first, last = turns[starts], turns[starts + 1]
             parts.append(_mix((sums[last] - sums[first]) * powers[1][first]))
             at = end
         return np.concatenate(parts) if parts else np.empty(0, np.uint64)
@@ -175,27 +183,49 @@ def _strongest_links(cut: int):
     return run
 
 
-def _links_across(cut: int):
-    """Per block, the candidate pairs between different groups with at least one set outside the node's main group."""
+def _similar(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
+    """Whether 100 * |intersection| >= threshold * |union| for two sorted sets."""
+    if 100 * min(len(x), len(y)) < threshold * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= threshold * (len(x) + len(y) - both)
+
+
+def _links_across(cut: int, width: int, threshold: int):
+    """Per block, confirmed links that join different groups, at least one end being outside the node's main group.
+
+    Every candidate pair whose ends are still in different groups is compared
+    on full shingle sets; a link makes its groups one.
+    """
     def run(batches):
+        hashes = shingle_hasher(width)
         for b in batches:
             rows = b.column(0).values
             label = rows.field("label").to_numpy(zero_copy_only=False)
             minor = rows.field("minor").to_numpy(zero_copy_only=False)
-            left, right = [], []
+            texts = rows.field("text")
+            links = []
             for _, at, all_ids, all_sketches in _groups(b, "sets"):
-                ids, sk, group = all_ids[at], all_sketches[at], label[at]
+                ids, sk, group, own = all_ids[at], all_sketches[at], label[at].copy(), {}
+
+                def full(i):
+                    if i not in own:
+                        own[i] = hashes(texts[at.start + i].as_py())
+                    return own[i]
+
                 for i in np.flatnonzero(minor[at]):
-                    hit = ((sk == sk[i]).sum(axis=1) >= cut) & (group != group[i])
-                    left.append(np.minimum(ids[hit], ids[i]))
-                    right.append(np.maximum(ids[hit], ids[i]))
-            flat = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in flat], ["a", "b"])
+                    agree = (sk == sk[i]).sum(axis=1)
+                    candidates = np.flatnonzero((agree >= cut) & (group != group[i]))
+                    for j in candidates[np.argsort(-agree[candidates])]:
+                        if group[j] != group[i] and _similar(full(i), full(j), threshold):
+                            links.append((int(ids[i]), int(ids[j])))
+                            group[group == group[j]] = group[i]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
     return run
 
 
 def _confirm(width: int, threshold: int):
-    """Keeps pairs with 100 * |intersection| >= threshold * |union| on full shingle sets."""
+    """Tells which pairs are similar on their full shingle sets."""
     def run(batches):
         hashes, seen = shingle_hasher(width), (None, None)
         for b in batches:
@@ -203,9 +233,7 @@ def _confirm(width: int, threshold: int):
             for a, ta, tb in zip(b.column(0).to_pylist(), b.column(2), b.column(3)):
                 if seen[0] != a:
                     seen = (a, hashes(ta.as_py()))
-                x, y = seen[1], hashes(tb.as_py())
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= threshold * (len(x) + len(y) - both))
+                keep.append(_similar(seen[1], hashes(tb.as_py()), threshold))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(keep, pa.bool_())], ["a", "b", "linked"])
     return run
 
@@ -273,15 +301,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single = sets.select("id", "sketch")
     leaves = _Leaves(stages, single, single.count(), trees)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        named = stages.write(texts.join(ends, "id", "left_semi").dropDuplicates(["id"]))
-        both = pairs.join(named.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
-            .join(named.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a") \
-            .select("a", "b", "text_a", "text_b")
-        tested = stages.write(both.mapInArrow(_confirm(width, threshold), "a long, b long, linked boolean"))
-        stages.drop(named)
-        return tested
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """The texts of some documents: how many there are grows with the input, so they are never broadcast."""
+        return texts.join(ids.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
 
     in_block = F.when((F.col("id") == F.col("pivot")) & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1)) \
         .otherwise(F.array(leaves.block()))
@@ -289,28 +311,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         leaves.rows.withColumn("block", F.explode(in_block)).join(single, "id")
         .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
         .select("node", "sets").mapInArrow(_strongest_links(cut), "node long, a long, b long"))
-    tested = confirmed(strongest.select("a", "b").distinct())
+    pairs = strongest.select("a", "b").distinct()
+    named = stages.write(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    tested = stages.write(
+        pairs.join(named.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(named.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, threshold), "a long, b long, linked boolean"))
+    stages.drop(named)
     links = tested.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     labels = stages.write(linked_components(links))
 
     # nodes whose sets may still have unseen links between groups: a candidate failed, or blocks stayed apart
-    failed = tested.where("not linked").select("a", "b")
-    open_nodes = strongest.join(failed, ["a", "b"]).select("node").unionByName(
+    open_nodes = strongest.join(tested.where("not linked"), ["a", "b"]).select("node").unionByName(
         leaves.rows.where("blocks > 1").select("node")).distinct()
     members = stages.write(leaves.rows.join(open_nodes, "node").join(labels, "id", "left")
                            .withColumn("label", F.coalesce("label", "id")))
     main = members.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
         F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    members = members.join(main, "node").withColumn("minor", F.col("label") != F.col("main"))
+    members = stages.write(members.join(main, "node").withColumn("minor", F.col("label") != F.col("main")))
     everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(leaves.block()))
     across = stages.write(
-        members.withColumn("block", F.explode(everywhere)).join(single, "id")
-        .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch", "label", "minor")).alias("sets"))
-        .select("sets").mapInArrow(_links_across(cut), "a long, b long")
-        .distinct().join(failed, ["a", "b"], "left_anti"))
+        members.join(single, "id").join(texts_of(members), "id").withColumn("block", F.explode(everywhere))
+        .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch", "label", "minor", "text")).alias("sets"))
+        .select("sets").mapInArrow(_links_across(cut, width, threshold), "src long, dst long"))
     if not across.isEmpty():
-        more = confirmed(across).where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        labels = stages.write(linked_components(links.unionByName(more)))
+        labels = stages.write(linked_components(links.unionByName(across)))
 
     of_set = sets.select("digest", F.col("id").alias("first")).join(
         labels.withColumnRenamed("id", "first"), "first", "left") \

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.boilerplate_lines import drop_boilerplate_lines
+from tallyline.llm.fingerprints import as_text, fingerprint_documents
+from tallyline.llm.grid_join import near_duplicate_vectors
+from tallyline.llm.license_scan import known_licenses, scan_licenses
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.packing import pack_documents
+from tallyline.llm.quality import score_quality
 from tallyline.llm.source_mix import mix_sources
 from tallyline.llm.toxicity import score_toxicity
 
@@ -28,6 +32,31 @@ def packing_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality score; 1 is predicted from a score of 0.5."""
+    scores = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out())
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of links and its group: equal labels and a cosine of 0.98 or more."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, beside that of a copy whose last third was replaced."""
+    found = fingerprint_documents(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("signatures")).alias("fingerprint"), as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
+        "near_edited", "near_next")
+
+
+def license_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the digest of its canonical text and the licence that it is, if any."""
+    return scan_licenses(table(spark, folder, "documents"), known_licenses(spark))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its toxicity score; 1 is predicted from a score of 0.7."""
     scores = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out())

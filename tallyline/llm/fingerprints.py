@@ -29,7 +29,7 @@ def signatures(text: Column, chain: int = 2) -> Column:
     text = F.coalesce(text, F.lit(""))
     common = "|".join(sorted(set(ANCHORS), key=len, reverse=True))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.regexp_replace(words, f"(?: (?:{common})(?= ))+", " |")
+    marked = F.regexp_replace(words, f"(?: (?:{common})(?= ))++", " |")  # possessive: long runs need no stack
     chains = F.regexp_extract_all(marked, F.lit(r"\| (?=([^ |]+" + r"(?: \|)? [^ |]+" * (chain - 1) + "))"), F.lit(1))
     found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(F.lit("whole"), text)))

@@ -1,20 +1,10 @@
-"""Join helpers: size-checked broadcast, as-of matching and key-wise co-grouping."""
+"""Join helpers: as-of matching and key-wise co-grouping."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables stay shuffled (and AQE may still
-    switch to a broadcast at run time from measured sizes)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 right_id: str, bucket: str = "hour") -> DataFrame:
     """For each left row, the right row of the same key with the greatest time at or before the left

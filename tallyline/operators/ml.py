@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.text import lower_tokens
 from tallyline.session import checkpoint_dir
 
@@ -47,19 +46,24 @@ def embedding_vectors(df: DataFrame) -> DataFrame:
 def cluster_embeddings(df: DataFrame, k: int | None = None, max_iter: int = 200) -> DataFrame:
     """k-means to a fixed point; each vector's cluster and its centre as the exact mean of the cluster.
 
-    Training stops only when no centre moves (tol 0), so the final assignment
+    There are as many clusters as labels. Vectors without a usable embedding get
+    no cluster. Training stops only when no centre moves (tol 0), so the final assignment
     is the nearest-centre assignment of centres that are its own means.
     """
     vecs = embedding_vectors(df).cache()
     if k is None:
-        k = vecs.select("label").distinct().count()
-    model = KMeans(k=k, seed=SEED, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster").fit(vecs)
+        k = df.agg(F.count_distinct("label")).first()[0]
+    while True:
+        model = KMeans(k=k, seed=SEED, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vecs)
+        if model.summary.numIter < max_iter:  # no centre moved in the last round
+            break
+        max_iter *= 2
     assigned = model.transform(vecs).select("vec_id", "cluster", vector_to_array("features").alias("_x"))
     dims = len(model.clusterCenters()[0])
     centres = assigned.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("_x")[d]) for d in range(dims)]).alias("centre"))
-    return assigned.join(F.broadcast(centres), "cluster").select("vec_id", F.col("cluster").cast("int"), "centre")
+    placed = assigned.join(F.broadcast(centres), "cluster").select("vec_id", F.col("cluster").cast("int"), "centre")
+    return df.select("vec_id").join(placed, "vec_id", "left")
 
 
 def principal_components(spark: SparkSession, df: DataFrame, k: int = 3) -> DataFrame:
@@ -88,11 +92,12 @@ def _tokens(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.where(F.col(text_col).isNotNull()).select(id_col, lower_tokens(text_col).alias("tokens"))
 
 
-def topics(df: DataFrame, k: int = 5, vocab: int = 5000, max_iter: int = 20, id_col: str = "post_id",
+def topics(df: DataFrame, k: int = 5, max_iter: int = 20, id_col: str = "post_id",
            text_col: str = "text") -> DataFrame:
     """LDA topics of the texts; each document's topic mixture and its main topic."""
     docs = _tokens(df, id_col, text_col)
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab, minDF=2).fit(docs)
+    words = docs.select(F.explode("tokens").alias("w")).agg(F.count_distinct("w")).first()[0]
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max(1, words), minDF=1).fit(docs)
     counted = cv.transform(docs)
     lda = LDA(k=k, maxIter=max_iter, seed=SEED, featuresCol="tf", optimizer="online").fit(counted)
     mix = lda.transform(counted).select(id_col, vector_to_array("topicDistribution").alias("mixture"))
@@ -100,23 +105,12 @@ def topics(df: DataFrame, k: int = 5, vocab: int = 5000, max_iter: int = 20, id_
     return mix.select(id_col, top.cast("int").alias("topic"), "mixture")
 
 
-def topic_terms(df: DataFrame, k: int = 5, vocab: int = 5000, terms: int = 10, id_col: str = "post_id",
-                text_col: str = "text") -> DataFrame:
-    docs = _tokens(df, id_col, text_col)
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab, minDF=2).fit(docs)
-    lda = LDA(k=k, maxIter=20, seed=SEED, featuresCol="tf", optimizer="online").fit(cv.transform(docs))
-    words = cv.vocabulary
-    desc = lda.describeTopics(terms)
-    to_words = F.udf(lambda idx: [words[i] for i in idx], T.ArrayType(T.StringType()))
-    return desc.select("topic", to_words("termIndices").alias("terms"), "termWeights")
-
-
-def word_vectors(df: DataFrame, size: int = 32, min_count: int = 2, id_col: str = "post_id",
+def word_vectors(df: DataFrame, size: int = 32, min_count: int = 1, id_col: str = "post_id",
                  text_col: str = "text") -> DataFrame:
-    """Word2Vec embeddings learned from the texts; each document as the mean of its word vectors."""
+    """Word2Vec embeddings learned from all words of the texts, in parallel; each document as the mean of its word vectors."""
     docs = _tokens(df, id_col, text_col)
     model = Word2Vec(vectorSize=size, minCount=min_count, seed=SEED, inputCol="tokens", outputCol="vec",
-                     maxIter=2).fit(docs)
+                     maxIter=2, numPartitions=df.sparkSession.sparkContext.defaultParallelism).fit(docs)
     return model.transform(docs).select(id_col, vector_to_array("vec").alias("vector"))
 
 
@@ -142,7 +136,7 @@ def similar_baskets(baskets: DataFrame, max_distance: float = 0.2, min_items: in
     sets = clean_item_sets(baskets).where(F.size("items") >= min_items)
     freq = sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("_f"))
     ranked = (sets.select("basket_id", F.explode("items").alias("item"))
-              .join(broadcast_if_small(freq), "item")
+              .join(freq, "item")
               .groupBy("basket_id").agg(F.sort_array(F.collect_list(F.struct("_f", "item"))).alias("_ordered")))
     n = F.size("_ordered")
     prefix_len = n - F.ceil(n * F.lit(sim) - F.lit(1e-9)) + 1
@@ -247,7 +241,7 @@ def score_quality(model: PipelineModel, docs: DataFrame) -> DataFrame:
 
 
 def quality_classifier(documents: DataFrame, labels: DataFrame, holdout_mod: int = 5) -> DataFrame:
-    docs = labelled_documents(documents, labels).where(F.col("text").isNotNull())
+    docs = labelled_documents(documents, labels).fillna("", ["text"])
     held = F.pmod(F.col("doc_id"), F.lit(holdout_mod)) == 0
     model = quality_pipeline().fit(docs.where(~held))
     return score_quality(model, docs.where(held))
@@ -262,7 +256,7 @@ def tuned_quality_model(documents: DataFrame, labels: DataFrame, model_path: str
     grid points only refit the small scaler and regression; the saved model
     still starts from raw text.
     """
-    docs = labelled_documents(documents, labels).where(F.col("text").isNotNull())
+    docs = labelled_documents(documents, labels).fillna("", ["text"])
     held = F.pmod(F.col("doc_id"), F.lit(holdout_mod)) == 0
     full = quality_pipeline()
     stats_stage, rest = full.getStages()[0], full.getStages()[1:]
@@ -366,7 +360,7 @@ def baseline_metrics(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFram
                  F.count_if((F.col("rating") >= 4.0) & (F.col("p") >= 4.0)).alias("hit"))
     return s.select("n", F.sqrt("mse").alias("rmse"), "mae",
                     (1 - F.col("sse") / (F.col("vp") * F.col("n"))).alias("r2"),
-                    (F.col("hit") / F.col("pos")).alias("hit_rate"))
+                    F.try_divide("hit", "pos").alias("hit_rate"))
 
 
 def _bias_features(train: DataFrame, rows: DataFrame, damping: float = 20.0, leave_one_out: bool = False) -> DataFrame:

@@ -233,22 +233,17 @@ FROM g CROSS JOIN y LEFT JOIN t ON t.product_group_id IS NOT DISTINCT FROM g.pro
                                AND t.year IS NOT DISTINCT FROM y.year
 """
 
-GRID_BROADCAST_LIMIT = 100_000
-
 
 def group_year_grid(df: DataFrame) -> DataFrame:
     """Every (group, year) pair of the groups and years present, totals zero-filled.
 
     The output is the full product of the two key domains by definition. The
-    year domain is measured first and broadcast only when it is small; the
     totals are pre-aggregated so the raw table is never joined.
     """
     totals = df.groupBy("product_group_id", "year").agg(
         cells_total_agg().alias("total"), F.count(F.lit(1)).alias("row_count"))
     groups = totals.select(F.col("product_group_id").alias("_g")).distinct()
     years = totals.select(F.col("year").alias("_y")).distinct()
-    if years.count() <= GRID_BROADCAST_LIMIT:
-        years = F.broadcast(years)
     grid = groups.crossJoin(years)
     cond = [F.col("_g").eqNullSafe(F.col("product_group_id")), F.col("_y").eqNullSafe(F.col("year"))]
     return grid.join(totals, cond, "left").select(

@@ -9,6 +9,8 @@ numbers to the driver and never the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import math
 
 import pandas as pd
@@ -19,7 +21,6 @@ from pyspark.sql import types as T
 
 from tallyline.functions.quantiles import global_lower_median, lower_median, median
 from tallyline.functions.urls import canonical_page, page_of, query_string
-from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.ordering import number_rows
 from tallyline.operators.sales import dedup_keys
 from tallyline.session import checkpoint_dir
@@ -73,7 +74,7 @@ def zip_distinct(df: DataFrame) -> DataFrame:
         F.sum_distinct("latency_ms").alias("latency_distinct_sum"))
 
 
-def approx_stats(df: DataFrame, min_views: int = 1000, rsd: float = 0.02, accuracy: int = 10_000,
+def approx_stats(df: DataFrame, min_views: int = 1000, rsd: float = 0.01, accuracy: int = 10_000,
                  frequent_share: float = 0.01) -> DataFrame:
     """Sketch-based distinct users and latency quantiles per busy url, and a frequent-url flag."""
     total = df.count()
@@ -265,14 +266,21 @@ def error_views(df: DataFrame, zips=WATCHED_ZIPS) -> DataFrame:
 STATUS_FRACTIONS = {200: 0.01, 304: 0.1, 404: 0.1, 500: 1.0, 503: 1.0}
 
 
+def row_draw(df: DataFrame, seed: int):
+    """A number from 0 to 1 that depends on a row's values and the seed alone."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+
+
 def stratified_sample(df: DataFrame, fractions=STATUS_FRACTIONS, seed: int = 42) -> DataFrame:
-    return df.sampleBy("status", fractions, seed)
+    """Rows by their status' fraction; equal rows are drawn together, however the table is partitioned."""
+    rate = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in fractions.items() for x in kv]), F.col("status")), F.lit(0.0))
+    return df.where(row_draw(df, seed) < rate)
 
 
 def weighted_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
     """Label every row 'train' or 'test' with one seeded draw per row, in a single pass."""
     cut = weights[0] / float(sum(weights))
-    return df.withColumn("part", F.when(F.rand(seed) < cut, "train").otherwise("test"))
+    return df.withColumn("part", F.when(row_draw(df, seed) < cut, "train").otherwise("test"))
 
 
 # --------------------------------------------------------------------------- enrichment and grouping
@@ -286,7 +294,7 @@ FROM page_views v JOIN members m ON v.user_id = m.member_id
 
 def member_enrich(views: DataFrame, members: DataFrame) -> DataFrame:
     dim = members.select(F.col("member_id").alias("user_id"), F.lower(F.trim("handle")).alias("handle"), "age")
-    return views.join(broadcast_if_small(dim), "user_id", "inner").select(
+    return views.join(dim, "user_id", "inner").select(
         "view_id", "ts", "user_id", "url", "status", "handle", "age")
 
 
@@ -309,24 +317,28 @@ def most_recent(df: DataFrame, k: int = 10) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values and rendered min/max for every column, in one aggregation."""
+    """Rows, nulls, distinct values and smallest and largest value of every column.
+
+    Every column is counted by itself, in a pass that reads only that column.
+    Numbers are written as plain decimals.
+    """
     def render(c, f):
         if isinstance(f.dataType, T.TimestampType):
             return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            return F.regexp_replace(F.format_string("%.15f", c.cast("double")), r"(\.\d+?)0+$", "$1")
         return c.cast("string")
 
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"{f.name}__n"), F.count_distinct(c).alias(f"{f.name}__d"),
-                 render(F.min(c), f).alias(f"{f.name}__min"), render(F.max(c), f).alias(f"{f.name}__max")]
-    one = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col("__rows").alias("rows"), (F.col("__rows") - F.col(f"`{f.name}__n`")).alias("nulls"),
-                        F.col(f"`{f.name}__d`").alias("distinct_values"),
-                        F.col(f"`{f.name}__min`").alias("min_value"), F.col(f"`{f.name}__max`").alias("max_value"))
-               for f in df.schema.fields]
-    return one.select(F.inline(F.array(*entries)))
+    def one(f):
+        values = df.select(F.col(f"`{f.name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        count = lambda keep: F.coalesce(F.sum(F.when(keep, F.col("n"))), F.lit(0))
+        found = values.agg(count(F.lit(True)).alias("rows"), count(F.col("v").isNull()).alias("nulls"),
+                           F.count("v").alias("distinct_values"), F.min("v").alias("low"), F.max("v").alias("high"))
+        shown = lambda c: F.when(F.col(c).isNotNull(), render(F.col(c), f))
+        return found.select(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "rows", "nulls",
+                            "distinct_values", shown("low").alias("min_value"), shown("high").alias("max_value"))
+
+    return reduce(DataFrame.unionByName, [one(f) for f in df.schema.fields])
 
 
 def checkout_funnel(df: DataFrame) -> DataFrame:
@@ -358,7 +370,7 @@ def checkout_funnel(df: DataFrame) -> DataFrame:
         "step", "page", F.coalesce("users", F.lit(0).cast("bigint")).alias("users"))
     first = F.first(F.when(F.col("step") == 1, F.col("users")), ignorenulls=True).over(
         Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return out.select("step", "page", "users", (F.col("users") / first).alias("rate"))
+    return out.select("step", "page", "users", F.try_divide(F.col("users"), first).alias("rate"))
 
 
 def sessionize(df: DataFrame, gap_seconds: int = 10) -> DataFrame:
@@ -492,5 +504,5 @@ def zscore(df: DataFrame) -> DataFrame:
     rows = df.where(F.col("latency_ms") >= 0).select("view_id", "url", "latency_ms")
     stats = rows.groupBy("url").agg(F.avg("latency_ms").alias("_mean"), F.stddev_samp("latency_ms").alias("_sd"),
                                     F.count(F.lit(1)).alias("_n"))
-    j = rows.join(broadcast_if_small(stats), "url")
+    j = rows.join(stats, "url")
     return j.select("view_id", "url", "latency_ms", _standardize("latency_ms", "_mean", "_sd", "_n").alias("z"))

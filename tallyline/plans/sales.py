@@ -29,7 +29,7 @@ EXPORT_LOWER, EXPORT_UPPER = 1901, 2021
 
 def read_sales(spark: SparkSession, folder: str, table: str = "year_sales", partitioned: bool = False) -> DataFrame:
     """The yearly sales table with its declared schema, from the database or the folder."""
-    settings = jdbc.settings_from(spark, table=table)
+    settings = jdbc.settings_from(spark, default_table=table)
     if settings is None:
         return tables.load(spark, folder, table)
     log.info("reading %s", settings)
@@ -59,7 +59,8 @@ def sales_export(spark: SparkSession, folder: str, table: str = "year_sales") ->
     """Export all fifteen columns as headerless CSV, read in year ranges; returns the written rows."""
     source = read_sales(spark, folder, table=table, partitioned=True)
     sink = _sink(spark, "export")
-    report = write_headerless_csv(spark, source, sink)
+    report = write_headerless_csv(spark, source, sink,
+                                  overwrite=spark.conf.get("spark.tallyline.sink.overwrite", "false") == "true")
     log.info("export: %d rows in %.1f s to %s", report["rows"], report["seconds"], sink.uri())
     good, _ = files.read_csv(spark, sink.uri(), tables.YEAR_SALES)
     return good
@@ -105,7 +106,7 @@ def sales_clean_load(spark: SparkSession, folder: str) -> DataFrame:
     target = jdbc.settings_from(spark, table=spark.conf.get("spark.tallyline.clean.table", "year_sales_clean"))
     if target is not None and target.url:
         clean = written.where(F.col("outcome") == "loaded").drop("outcome", "reason")
-        jdbc.append_rows(clean, target)
+        jdbc.replace_table(spark, clean, target, keys=["product_id", "year"])
     counts = written.groupBy("outcome", "reason").count().collect()
     log.info("clean load: %s", {(r["outcome"], r["reason"]): r["count"] for r in counts})
     return written.select(*tables.YEAR_SALES.fieldNames(), "reason")

@@ -46,11 +46,11 @@ def log_time_normalize(spark, folder):
     return ops.log_times(_load(spark, folder, "access_log"))
 
 
-def log_text_ingest(spark, folder, files_count: int = 4):
+def log_text_ingest(spark, folder):
     """Export log lines as text files in line order, then ingest them one row per line."""
     lines = _load(spark, folder, "access_log")
     path = S.scratch_dir(spark, "log-text")
-    files.write_lines(lines.repartitionByRange(files_count, "line_id").sortWithinPartitions("line_id"), "line", path)
+    files.write_lines(lines.repartitionByRange("line_id").sortWithinPartitions("line_id"), "line", path)
     return files.read_lines(spark, path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import fnmatch
 import time
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,8 +167,9 @@ def _empty_files(spark: SparkSession, path: str):
 
 def write_libsvm(df: DataFrame, label: str, features: str, path: str, overwrite: bool = False) -> None:
     """Write (label, array of doubles) rows as LIBSVM text; zero entries are left out of the sparse form."""
-    out = df.select(F.col(label).cast("double").alias("label"), array_to_vector(F.col(features)).alias("features"))
-    out.write.format("libsvm").mode("overwrite" if overwrite else "errorifexists").save(path)
+    cells = F.transform(features, lambda x, i: F.when(x != 0, F.concat_ws(":", (i + 1).cast("string"), x.cast("string"))))
+    line = F.concat_ws(" ", F.col(label).cast("double").cast("string"), F.array_compact(cells))
+    df.select(line.alias("value")).write.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:

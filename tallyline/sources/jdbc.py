@@ -8,6 +8,7 @@ password is never part of a representation, log line or error message.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,19 @@ class JdbcSettings:
     password: str | None = field(default=None, repr=False)
     driver: str | None = None
 
+    @property
+    def quoted_table(self) -> str:
+        """The table's name as every statement and the writer use it, so that all mean one table."""
+        return ".".join(f'"{part}"' for part in self.table.replace('"', "").split("."))
+
+    @property
+    def server(self) -> str:
+        """Database kind, host and port of the url, without user, password or parameters."""
+        found = re.match(r"(jdbc:\w+:)(?://)?(?:[^/@]*@)?([\w.\-]+(?::\d+)?)?", self.url)
+        return "".join(part or "" for part in found.groups()) if found else "a database"
+
     def options(self) -> dict[str, str]:
-        opts = {"url": self.url, "dbtable": self.table}
+        opts = {"url": self.url, "dbtable": self.quoted_table}
         if self.user:
             opts["user"] = self.user
         if self.password:
@@ -35,18 +47,17 @@ class JdbcSettings:
         return opts
 
     def __str__(self) -> str:
-        return f"JdbcSettings(url={self.url!r}, table={self.table!r}, user={self.user!r}, password=***)"
+        return f"table {self.table} at {self.server}"
 
 
-def settings_from(spark: SparkSession | None = None, table: str | None = None,
+def settings_from(spark: SparkSession | None = None, table: str | None = None, default_table: str | None = None,
                   prop_prefix: str = "spark.tallyline.jdbc.", env_prefix: str = "TALLYLINE_JDBC_") -> JdbcSettings | None:
     """Resolve settings from Spark properties first, then the environment; None when no URL is set."""
     values = {}
     for name in _FIELDS:
         value = spark.conf.get(prop_prefix + name, None) if spark is not None else None
         values[name] = value or os.environ.get(env_prefix + name.upper())
-    if table:
-        values["table"] = table
+    values["table"] = table or values["table"] or default_table
     if not values["url"]:
         return None
     if not values["table"]:
@@ -86,11 +97,10 @@ def create_table_ddl(schema: T.StructType, table: str, keys: list[str]) -> str:
              T.TimestampType: "TIMESTAMP", T.DateType: "DATE", T.BooleanType: "BOOLEAN"}
     cols = [f'"{f.name}" {types[type(f.dataType)]} NOT NULL' for f in schema.fields]
     key = ", ".join(f'"{k}"' for k in keys)
-    return f'CREATE TABLE "{table}" ({", ".join(cols)}, PRIMARY KEY ({key}))'
+    return f'CREATE TABLE {table} ({", ".join(cols)}, PRIMARY KEY ({key}))'
 
 
-def execute_statement(spark: SparkSession, settings: JdbcSettings, statement: str) -> None:
-    """Run one DDL statement from the driver JVM (schema changes only; data goes through the writer)."""
+def _connect(spark: SparkSession, settings: JdbcSettings):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     if settings.user:
@@ -99,7 +109,22 @@ def execute_statement(spark: SparkSession, settings: JdbcSettings, statement: st
         props.setProperty("password", settings.password)
     if settings.driver:
         jvm.java.lang.Class.forName(settings.driver)
-    conn = jvm.java.sql.DriverManager.getConnection(settings.url, props)
+    return jvm.java.sql.DriverManager.getConnection(settings.url, props)
+
+
+def table_exists(spark: SparkSession, settings: JdbcSettings) -> bool:
+    """Whether the database lists the table under its exact name."""
+    conn = _connect(spark, settings)
+    try:
+        *schema, name = settings.table.replace('"', "").split(".")
+        return conn.getMetaData().getTables(None, schema[-1] if schema else None, name, None).next()
+    finally:
+        conn.close()
+
+
+def execute_statement(spark: SparkSession, settings: JdbcSettings, statement: str) -> None:
+    """Run one DDL statement from the driver JVM (schema changes only; data goes through the writer)."""
+    conn = _connect(spark, settings)
     try:
         stmt = conn.createStatement()
         stmt.execute(statement)
@@ -118,9 +143,7 @@ def append_rows(df: DataFrame, settings: JdbcSettings, batch_size: int = 500, ma
 def replace_table(spark: SparkSession, df: DataFrame, settings: JdbcSettings, keys: list[str],
                   batch_size: int = 500) -> None:
     """Drop the target if present, recreate it with its key, then append (a repeatable load)."""
-    try:
-        execute_statement(spark, settings, f'DROP TABLE "{settings.table}"')
-    except Exception:  # the table did not exist
-        pass
-    execute_statement(spark, settings, create_table_ddl(df.schema, settings.table, keys))
+    if table_exists(spark, settings):
+        execute_statement(spark, settings, f"DROP TABLE {settings.quoted_table}")
+    execute_statement(spark, settings, create_table_ddl(df.schema, settings.quoted_table, keys))
     append_rows(df, settings, batch_size)

@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tallyline import tables
-from tallyline.operators.joins import broadcast_if_small
 from tallyline.operators.text import split_tokens
-from tallyline.streaming.runner import (BATCH_COLUMN, file_stream, latest_per_key, read_batches,
+from tallyline.streaming.runner import (has_batches, BATCH_COLUMN, file_stream, latest_per_key, read_batches,
                                         run_available)
 
 LATENESS = "3 hours"
@@ -49,7 +48,7 @@ def ingest_successful_views(spark: SparkSession, source: str, sink: str, checkpo
 
 def member_lookup(spark: SparkSession, source: str, members: DataFrame, work: str) -> DataFrame:
     """Stream-static left join: every streamed view once, with the member's name and handle."""
-    dim = broadcast_if_small(members.select(F.col("member_id").alias("user_id"), "name", "handle"))
+    dim = members.select(F.col("member_id").alias("user_id"), "name", "handle")
     joined = _views(spark, source).select("view_id", "ts", "user_id").join(dim, "user_id", "left")
     ckpt, out = _dirs(work, "member-lookup")
     run_available(joined.select("view_id", "ts", "user_id", "name", "handle"), ckpt, out, mode="append")
@@ -221,32 +220,32 @@ def active_users(spark: SparkSession, source: str, work: str, size: str = "15 se
 def sessions(spark: SparkSession, source: str, work: str, gap_seconds: int = 10) -> DataFrame:
     """Per-member sessions closed by more than ``gap_seconds`` of inactivity.
 
-    The stream keeps one state row per (member, gap-wide tumbling bucket) with
-    its first and last time and view ids, bounded by the watermark and emitted
-    in update mode. Views inside one bucket are never more than the gap apart,
-    so every bucket lies inside one session; chaining the buckets whose first
-    time is within the gap of the previous last time gives exactly the
-    sessions. Redelivered copies share their view's time and id.
+    Of a view's deliveries the one received first counts; the stream keeps that
+    one per view and hour of event time, bounded by the watermark. Views of known
+    members are then summed up per gap-wide bucket of time, which always lies
+    inside one session, and the buckets are chained.
     """
-    s = (_views(spark, source).where(F.col("user_id").isNotNull()).withWatermark("ts", LATENESS)
-         .groupBy("user_id", F.window("ts", f"{gap_seconds} seconds").alias("w"))
-         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.collect_set("view_id").alias("ids")))
+    first = F.min_by(F.struct("ts", "user_id", "received_at"), F.struct("received_at", "ts", "user_id"))
+    s = _views(spark, source).withWatermark("ts", LATENESS).groupBy("view_id", F.window("ts", "1 hour").alias("w")).agg(first.alias("v"))
     ckpt, out = _dirs(work, "sessions")
-    run_available(s.select("user_id", F.col("w.start").alias("bucket"), "first_ts", "last_ts", "ids"), ckpt, out)
-    parts = latest_per_key(read_batches(spark, out), ["user_id", "bucket"])
+    run_available(s.select("view_id", F.col("w.start").alias("hour"), "v"), ckpt, out)
+    views = latest_per_key(read_batches(spark, out), ["view_id", "hour"]) \
+        .groupBy("view_id").agg(F.min_by("v", "v.received_at").alias("v")).select("v.*").where(F.col("user_id").isNotNull())
+    bucket = F.floor(F.unix_micros("ts") / (gap_seconds * 1_000_000))
+    parts = views.groupBy("user_id", bucket.alias("bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
     return merge_intervals(parts, gap_seconds)
 
 
 def merge_intervals(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Chain (user, first_ts, last_ts, ids) pieces into sessions by the gap rule."""
+    """Chain (user, first_ts, last_ts, events) pieces into sessions by the gap rule."""
     w = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
     reach = F.max(F.unix_micros("last_ts")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = parts.withColumn("_new", F.when(reach.isNull() | (F.unix_micros("first_ts") - reach > gap_seconds * 1_000_000), 1)
                               .otherwise(0))
     grouped = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     merged = grouped.groupBy("user_id", "_sid").agg(
-        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("bigint").alias("events"))
+        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"), F.sum("events").alias("events"))
     return merged.select("user_id", "session_start", "session_end", "events",
                          F.expr("(unix_micros(session_end) - unix_micros(session_start)) div 1000").alias("duration_ms"))
 
@@ -280,11 +279,9 @@ def late_window_counts(spark: SparkSession, source: str, work: str, delay_minute
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         sp = batch.sparkSession
         if not seen:
-            try:
+            if has_batches(sp, out):
                 for r in sp.read.parquet(out).groupBy(BATCH_COLUMN).agg(F.max("_batch_max_us")).collect():
                     seen[r[0]] = r[1]
-            except Exception:  # no batch has been written yet
-                pass
         earlier = [m for b, m in seen.items() if b < batch_id and m is not None]
         if earlier:
             late = F.unix_micros("ts") < F.lit(max(earlier) - delay_minutes * 60_000_000)
@@ -366,6 +363,8 @@ def welch_test(spark: SparkSession, source: str, work: str, arms=("A", "B")) ->
               "t double, df double, p_value double")
     if a is None or b is None:
         return spark.createDataFrame([], schema)
+    if min(a["n"], b["n"]) < 2 or not a["var"] + b["var"]:  # no spread to test against
+        return spark.createDataFrame([(a["n"], b["n"], a["mean"], b["mean"], a["var"], b["var"], None, None, None)], schema)
     se2 = a["var"] / a["n"] + b["var"] / b["n"]
     t = (a["mean"] - b["mean"]) / math.sqrt(se2)
     dof = se2 ** 2 / ((a["var"] / a["n"]) ** 2 / (a["n"] - 1) + (b["var"] / b["n"]) ** 2 / (b["n"] - 1))

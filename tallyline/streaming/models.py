@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline import tables
-from tallyline.streaming.runner import BATCH_COLUMN, file_stream, read_batches, run_available
+from tallyline.streaming.runner import has_batches, BATCH_COLUMN, file_stream, read_batches, run_available
 
 INITIAL_CENTRES = [3.0, 4.5, 6.0]
 
@@ -33,11 +33,10 @@ def _initial_state() -> dict:
 
 
 def _previous_state(spark: SparkSession, out: str, batch_id: int) -> dict:
-    try:
-        rows = spark.read.parquet(out).where(F.col(BATCH_COLUMN) < batch_id)
-        last = rows.orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
-    except Exception:  # nothing written yet: the first batch
-        last = []
+    if not has_batches(spark, out):
+        return _initial_state()
+    rows = spark.read.parquet(out).where(F.col(BATCH_COLUMN) < batch_id)
+    last = rows.orderBy(F.col(BATCH_COLUMN).desc()).limit(1).collect()
     if not last:
         return _initial_state()
     r = last[0]

@@ -17,9 +17,20 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
+def has_batches(spark: SparkSession, out_path: str) -> bool:
+    """Whether any batch has been written; a storage fault is raised, not taken for an empty folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the files of a folder with a declared schema, oldest first."""
+                files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of a folder with a declared schema, oldest first.
+
+    A micro-batch takes all files that have arrived, or at most as many as
+    ``files_per_batch`` or the session's spark.tallyline.stream.files.per.batch say.
+    """
+    files_per_batch = files_per_batch or spark.conf.get("spark.tallyline.stream.files.per.batch", None)
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

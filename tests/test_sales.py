@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_tools import rows_of
 from tallyline import tables
 from tallyline.operators import sales as ops
 from tallyline.operators import sales_extra

@@ -51,6 +51,7 @@ def view(i, ts, url="/a", status=200):
 
 
 def test_late_rows_behind_the_watermark_are_dropped(spark):
+    spark.conf.set("spark.tallyline.stream.files.per.batch", "1")  # the watermark moves between batches
     src = tempfile.mkdtemp(prefix="late-src-")
     work = tempfile.mkdtemp(prefix="late-work-")
     arrive(spark, [view(1, 3600), view(2, 3000)], tables.PAGE_VIEWS, src, "h1")

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_tools import rows_of
 from tallyline import tables
 from tallyline.functions.urls import canonical_page
 from tallyline.operators import joins, ordering

@@ -39,8 +39,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     ids = stages.write(near_duplicates(docs).groupBy("doc_id").agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("doc_id is not null"))
     dropped = stages.write(ids.where("not kept or rows > 1").select("doc_id"))
-    repeated = ids.where("kept and rows > 1").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).unionByName(
+    repeated = stages.write(ids.where("kept and rows > 1").select("doc_id"))
+    # the ids to drop grow with the documents, so they are never broadcast
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns).unionByName(
         docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 

@@ -194,8 +194,11 @@ def _similar(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
 def _links_across(cut: int, width: int, threshold: int):
     """Per block, confirmed links that join different groups, at least one end being outside the node's main group.
 
-    Every candidate pair whose ends are still in different groups is compared
-    on full shingle sets; a link makes its groups one.
+    A block has residents, and visitors from the node's other blocks: all sets
+    outside the main group. Those look for links among the residents, so each
+    pair of a node meets in one block only. Every candidate pair whose ends are
+    still in different groups is compared on full shingle sets; a link makes its
+    groups one.
     """
     def run(batches):
         hashes = shingle_hasher(width)
@@ -203,10 +206,13 @@ def _links_across(cut: int, width: int, threshold: int):
             rows = b.column(0).values
             label = rows.field("label").to_numpy(zero_copy_only=False)
             minor = rows.field("minor").to_numpy(zero_copy_only=False)
+            resident = rows.field("resident").to_numpy(zero_copy_only=False)
             texts = rows.field("text")
             links = []
             for _, at, all_ids, all_sketches in _groups(b, "sets"):
-                ids, sk, group, own = all_ids[at], all_sketches[at], label[at].copy(), {}
+                ids, group, own = all_ids[at], label[at].copy(), {}
+                home = np.flatnonzero(resident[at])
+                sk, home_sk, home_ids, home_minor = all_sketches[at], all_sketches[at][home], ids[home], minor[at][home]
 
                 def full(i):
                     if i not in own:
@@ -214,9 +220,10 @@ def _links_across(cut: int, width: int, threshold: int):
                     return own[i]
 
                 for i in np.flatnonzero(minor[at]):
-                    agree = (sk == sk[i]).sum(axis=1)
-                    candidates = np.flatnonzero((agree >= cut) & (group != group[i]))
-                    for j in candidates[np.argsort(-agree[candidates])]:
+                    agree = (home_sk == sk[i]).sum(axis=1)
+                    once = ~home_minor | (home_ids < ids[i])  # of two minor sets, the larger id looks for the smaller
+                    candidates = np.flatnonzero((agree >= cut) & once & (group[home] != group[i]))
+                    for j in home[candidates[np.argsort(-agree[candidates])]]:
                         if group[j] != group[i] and _similar(full(i), full(j), threshold):
                             links.append((int(ids[i]), int(ids[j])))
                             group[group == group[j]] = group[i]
@@ -332,7 +339,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(leaves.block()))
     across = stages.write(
         members.join(single, "id").join(texts_of(members), "id").withColumn("block", F.explode(everywhere))
-        .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch", "label", "minor", "text")).alias("sets"))
+        .withColumn("resident", F.col("block") == leaves.block())
+        .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch", "label", "minor", "resident", "text")).alias("sets"))
         .select("sets").mapInArrow(_links_across(cut, width, threshold), "src long, dst long"))
     if not across.isEmpty():
         labels = stages.write(linked_components(links.unionByName(across)))

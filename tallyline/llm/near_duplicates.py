@@ -37,6 +37,7 @@ from tallyline.session import Stages
 
 SKETCH = 64        # minwise tokens per sketch
 LEAF = 256         # sets that one comparison task takes
+GUESTS = 1024      # sets from other blocks that one comparison task takes
 BRANCHES = 2       # children that a set goes to where a large node branches
 #: Sketch agreement below the threshold by this many standard deviations still makes a candidate.
 SLACK = 5.5
@@ -191,40 +192,55 @@ def _similar(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
     return 100 * both >= threshold * (len(x) + len(y) - both)
 
 
+def _counter_of_shared(sets: list[np.ndarray]):
+    """A function that counts, for each of ``sets`` (none empty), the members it shares with a given set."""
+    members, code = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum([0, *map(len, sets)])[:-1]
+
+    def shared(other: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(members, other), len(members) - 1)
+        hit = np.zeros(len(members), np.int64)
+        hit[at[members[at] == other]] = 1
+        return np.add.reduceat(hit[code], starts)
+
+    return shared
+
+
 def _links_across(cut: int, width: int, threshold: int):
     """Per block, confirmed links that join different groups, at least one end being outside the node's main group.
 
-    A block has residents, and visitors from the node's other blocks: all sets
-    outside the main group. Those look for links among the residents, so each
-    pair of a node meets in one block only. Every candidate pair whose ends are
-    still in different groups is compared on full shingle sets; a link makes its
-    groups one.
+    A block has residents and guests. Every set outside the main group is a
+    guest once in each block of its node, and looks for links among the
+    residents there, so each pair of a node meets once. Every candidate pair
+    whose ends are still in different groups is compared on full shingle sets;
+    a link makes its groups one.
     """
     def run(batches):
         hashes = shingle_hasher(width)
         for b in batches:
-            rows = b.column(0).values
-            label = rows.field("label").to_numpy(zero_copy_only=False)
-            minor = rows.field("minor").to_numpy(zero_copy_only=False)
-            resident = rows.field("resident").to_numpy(zero_copy_only=False)
-            texts = rows.field("text")
-            links = []
+            rows, links = b.column(0).values, []
+            label, minor, resident, guest = (rows.field(f).to_numpy(zero_copy_only=False) for f in ("label", "minor", "resident", "guest"))
             for _, at, all_ids, all_sketches in _groups(b, "sets"):
-                ids, group, own = all_ids[at], label[at].copy(), {}
-                home = np.flatnonzero(resident[at])
-                sk, home_sk, home_ids, home_minor = all_sketches[at], all_sketches[at][home], ids[home], minor[at][home]
-
-                def full(i):
-                    if i not in own:
-                        own[i] = hashes(texts[at.start + i].as_py())
-                    return own[i]
-
-                for i in np.flatnonzero(minor[at]):
-                    agree = (home_sk == sk[i]).sum(axis=1)
-                    once = ~home_minor | (home_ids < ids[i])  # of two minor sets, the larger id looks for the smaller
-                    candidates = np.flatnonzero((agree >= cut) & once & (group[home] != group[i]))
-                    for j in home[candidates[np.argsort(-agree[candidates])]]:
-                        if group[j] != group[i] and _similar(full(i), full(j), threshold):
+                full = lambda i: hashes(rows.field("text")[at.start + int(i)].as_py())
+                ids, sk, group = all_ids[at], all_sketches[at], label[at].copy()
+                home, guests = np.flatnonzero(resident[at]), np.flatnonzero(guest[at])
+                home_sk, home_minor = sk[home], minor[at][home]
+                near = np.zeros((len(guests), len(home)), bool)
+                for g, i in enumerate(guests):
+                    once = ~home_minor | (ids[home] < ids[i])  # of two guests, the larger id looks for the smaller
+                    near[g] = ((home_sk == sk[i]).sum(axis=1) >= cut) & once & (group[home] != group[i])
+                home, near = home[near.any(axis=0)], near[:, near.any(axis=0)]
+                if not len(home):
+                    continue
+                sets = [full(j) for j in home]
+                sizes, shared = np.array([len(x) for x in sets]), _counter_of_shared(sets)
+                for g, i in enumerate(guests):
+                    if not (near[g] & (group[home] != group[i])).any():
+                        continue
+                    own = full(i)
+                    both = shared(own)
+                    for j in home[near[g] & (100 * both >= threshold * (sizes + len(own) - both))]:
+                        if group[j] != group[i]:
                             links.append((int(ids[i]), int(ids[j])))
                             group[group == group[j]] = group[i]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
@@ -334,13 +350,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stages.write(leaves.rows.join(open_nodes, "node").join(labels, "id", "left")
                            .withColumn("label", F.coalesce("label", "id")))
     main = members.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("node").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups"),
+        F.ceil((F.sum("n") - F.max("n")) / GUESTS).cast("int").alias("parties")).where("groups > 1")
     members = stages.write(members.join(main, "node").withColumn("minor", F.col("label") != F.col("main")))
-    everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(leaves.block()))
+    # residents meet every party of guests in their own block, guests visit the other blocks with their party
+    home, party = leaves.block(), F.pmod(F.xxhash64("node", "id"), F.col("parties")).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    cells = F.concat(
+        F.transform(upto("parties"), lambda p: F.struct(home.alias("block"), p.alias("party"))),
+        F.transform(F.filter(upto("blocks"), lambda k: F.col("minor") & (k != home)), lambda k: F.struct(k.alias("block"), party.alias("party"))))
     across = stages.write(
-        members.join(single, "id").join(texts_of(members), "id").withColumn("block", F.explode(everywhere))
-        .withColumn("resident", F.col("block") == leaves.block())
-        .groupBy("node", "block").agg(F.collect_list(F.struct("id", "sketch", "label", "minor", "resident", "text")).alias("sets"))
+        members.join(single, "id").join(texts_of(members), "id").withColumn("cell", F.explode(cells))
+        .withColumn("resident", F.col("cell.block") == home).withColumn("guest", F.col("minor") & (F.col("cell.party") == party))
+        .groupBy("node", "cell").agg(F.collect_list(F.struct("id", "sketch", "label", "minor", "resident", "guest", "text")).alias("sets"))
         .select("sets").mapInArrow(_links_across(cut, width, threshold), "src long, dst long"))
     if not across.isEmpty():
         labels = stages.write(linked_components(links.unionByName(across)))

@@ -39,12 +39,17 @@ def made_up_copies():
             for _ in range(rng.choice([0, 0, 1, 2, 4])):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             rows.append((len(rows) * 7 % 1009, " ".join(copy)))
+    passage = " ".join(rng.choices(vocabulary, k=60))
+    for i in range(0, 80, 2):  # a passage that unlike texts share, every one with a near copy of its own
+        own = rng.choices(vocabulary, k=20)
+        rows += [(3000 + i, " ".join([passage, *own])), (3001 + i, " ".join([passage, *own[:-1], "end"]))]
     return rows + [(2000, None), (2001, ""), (2002, " \t "), (2003, None), (2004, "É a"), (2005, "é a"), (2006, "B\ta"), (2007, "b a")]
 
 
 @pytest.mark.parametrize("leaf", [256, 4])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, leaf):
     monkeypatch.setattr(nd, "LEAF", leaf)  # small leaves: the path of large groups
+    monkeypatch.setattr(nd, "GUESTS", leaf)
     rows = made_up_copies()
     sets = {i: shingles(t, 4) for i, t in rows}
     ids = sorted(sets)

@@ -10,23 +10,15 @@ JVM; no step gathers the table into one task.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyline.session import checkpoint_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _lookup(mapping: dict, key):
-    """A literal map from partition index to a value (one entry per partition)."""
-    if not mapping:
-        return F.lit(None)
-    return F.element_at(F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items())), key)
-
-
 def number_rows(df: DataFrame, order_cols, name: str = "row_no", start: int = 1,
                 previous_of: str | None = None, previous_name: str | None = None) -> DataFrame:
     """Add consecutive numbers in the given order; optionally the previous row's value of a column.
@@ -34,27 +26,22 @@ def number_rows(df: DataFrame, order_cols, name: str = "row_no", start: int = 1,
     The order must be total (ties only between identical rows) for the
     numbering to be reproducible.
     """
-    checkpoint_dir(df.sparkSession)
-    sorted_df = df.orderBy(*order_cols).checkpoint(eager=True)
-    with_id = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    pid = F.shiftright("_mid", _SHIFT)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if previous_of:
-        aggs.append(F.max_by(previous_of, "_mid").alias("last"))
-    parts = sorted(with_id.groupBy(pid.alias("pid")).agg(*aggs).collect(), key=lambda r: r["pid"])
-    offsets, carried = {}, {}
-    running, last_seen = start, None
-    for r in parts:
-        offsets[r["pid"]] = running
-        carried[r["pid"]] = last_seen
-        running += r["n"]
-        if previous_of and r["last"] is not None:
-            last_seen = r["last"]
-    position = F.col("_mid") - F.shiftleft(pid, _SHIFT)
-    out = with_id.withColumn(name, (_lookup(offsets, pid) + position).cast("bigint"))
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    with_id = df.orderBy(*order_cols).checkpoint(eager=True).withColumn("_mid", F.monotonically_increasing_id()) \
+        .withColumn("_part", F.shiftright("_mid", _SHIFT))
+    last = F.max_by(previous_of, "_mid") if previous_of else F.lit(None).cast("string")
+    parts = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), last.alias("last")).collect()
+    offsets, running, carried = [], start, None
+    for r in sorted(parts, key=lambda r: r["_part"]):
+        offsets.append((r["_part"], running, carried))
+        running, carried = running + r["n"], r["last"]
+    kind = df.schema[previous_of].dataType if previous_of else T.StringType()
+    table = spark.createDataFrame(offsets, T.StructType([
+        T.StructField("_part", T.LongType()), T.StructField("_offset", T.LongType()), T.StructField("_carried", kind)]))
+    position = F.col("_mid") - F.shiftleft("_part", _SHIFT)
+    out = with_id.join(F.broadcast(table), "_part").withColumn(name, (F.col("_offset") + position).cast("bigint"))
     if previous_of:
-        prev_name = previous_name or f"prev_{previous_of}"
-        lag = F.lag(previous_of).over(Window.partitionBy(pid).orderBy("_mid"))
-        carry = _lookup({k: v for k, v in carried.items() if v is not None}, pid)
-        out = out.withColumn(prev_name, F.when(position == 0, carry.cast(df.schema[previous_of].dataType)).otherwise(lag))
-    return out.drop("_mid")
+        lag = F.lag(previous_of).over(Window.partitionBy("_part").orderBy("_mid"))
+        out = out.withColumn(previous_name or f"prev_{previous_of}", F.when(position == 0, F.col("_carried")).otherwise(lag))
+    return out.drop("_mid", "_part", "_offset", "_carried")

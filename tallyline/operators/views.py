@@ -204,13 +204,13 @@ def median_latency(df: DataFrame) -> DataFrame:
 
 
 def index_encoding(df: DataFrame) -> DataFrame:
-    """Frequency index of each distinct url (ties by url) and its one-hot position (last index dropped)."""
+    """Frequency index of each distinct url (ties by url) and its sparse one-hot vector; the last index is all zeros."""
     counts = df.groupBy("url").agg(F.count(F.lit(1)).alias("views"))
     numbered = number_rows(counts, [F.col("views").desc(), F.col("url").asc()], name="_idx", start=0)
-    width = counts.count() - 1
-    idx = F.col("_idx").cast("int")
-    onehot = F.transform(F.array_repeat(F.lit(0.0), F.lit(width)),
-                         lambda x, i: F.when(i == idx, F.lit(1.0)).otherwise(x))
+    width, idx = numbered.count() - 1, F.col("_idx").cast("int")
+    some = F.when(idx < width, 1).otherwise(0)
+    onehot = F.struct(F.lit(width).cast("int").alias("size"), F.array_repeat(idx, some).alias("indices"),
+                      F.array_repeat(F.lit(1.0), some).alias("values"))
     return numbered.select("url", "views", idx.alias("index"), onehot.alias("onehot"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyline import session as S
 from tallyline import tables
 from tallyline.functions.urls import page_of
-from tallyline.operators import ml, stats
+from tallyline.operators import ml, purchases, stats, vectors
 from tallyline.operators import views as view_ops
 
 
@@ -91,3 +91,27 @@ def movie_recommendations(spark, folder):
 
 def rating_matrix_product(spark, folder):
     return ml.co_rating_product(_load(spark, folder, "ratings"))
+
+
+def popular_movie_ranking_score(spark, folder):
+    return purchases.popularity_ranking_score(_load(spark, folder, "ratings"))
+
+
+def embedding_label_silhouette(spark, folder):
+    return vectors.label_silhouette(_load(spark, folder, "embeddings"))
+
+
+def customer_soft_segments(spark, folder):
+    return purchases.soft_segments(_load(spark, folder, "orders"))
+
+
+def member_retention_cohorts(spark, folder):
+    return purchases.retention_cohorts(_load(spark, folder, "baskets"))
+
+
+def member_value_segments(spark, folder):
+    return purchases.value_segments(_load(spark, folder, "baskets"))
+
+
+def first_purchase_survival(spark, folder):
+    return purchases.first_purchase_survival(_load(spark, folder, "members"), _load(spark, folder, "baskets"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline import session as S
 from tallyline import tables
+from tallyline.operators import purchases, vectors
 from tallyline.operators import sales as ops
 from tallyline.operators import sales_extra as extra
 from tallyline.sources import files, jdbc
@@ -218,3 +219,29 @@ def catalog_year_summary(spark: SparkSession, table: str) -> DataFrame:
     present = " OR ".join(f"{c} IS NOT NULL" for c in tables.MONTH_COLUMNS)
     return spark.sql(f"SELECT year, count(*) AS rows, CAST(sum(CASE WHEN {present} THEN {cells} END) AS BIGINT) AS total "
                      f"FROM {table} GROUP BY year")
+
+
+def sales_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.revision_history(tables.load(spark, folder, "sales_arrivals"))
+
+
+def sales_feed_report(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.feed_report(tables.load(spark, folder, "sales_arrivals"))
+
+
+def order_revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    S.use_utc(spark)
+    return purchases.revenue_cube(*[tables.load(spark, folder, t) for t in ("orders", "customer", "nation", "region")])
+
+
+def month_orthogonal_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Orthogonal month columns; the triangular factor is written as a table of its own."""
+    rows, factor = vectors.orthogonal_months(read_sales(spark, folder))
+    path = S.scratch_dir(spark, "triangular-factor")
+    factor.write.parquet(path)
+    log.info("triangular factor written to %s", path)
+    return rows
+
+
+def product_season_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return vectors.season_tree(read_sales(spark, folder))

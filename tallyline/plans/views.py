@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyline import session as S
 from tallyline import tables
-from tallyline.operators import joins, ordering
+from tallyline.operators import joins, ordering, visits
 from tallyline.operators import views as ops
 from tallyline.sources import files
 
@@ -173,3 +173,19 @@ def view_columnar_convert(spark, folder):
     orc = spark.read.schema(tables.PAGE_VIEWS).orc(base + "/orc")
     files.write_parquet(orc, base + "/parquet")
     return spark.read.schema(tables.PAGE_VIEWS).parquet(base + "/parquet")
+
+
+def landing_source_conversion(spark, folder):
+    return visits.landing_conversion(_views(spark, folder))
+
+
+def latency_exit_curve(spark, folder):
+    return visits.exit_curve(_views(spark, folder))
+
+
+def session_exit_classifiers(spark, folder):
+    return visits.exit_classifiers(_views(spark, folder))
+
+
+def next_section_scorecard(spark, folder):
+    return visits.section_scorecard(_views(spark, folder))

@@ -42,7 +42,13 @@ def test_against_reference_sql(duck, views, name, fn):
 def test_canonical_page():
     assert canonical_page("/Product/12/?utm=x#top") == "/product/12"
     assert canonical_page("/") == "/" and canonical_page(None) is None
-    assert canonical_page(canonical_page("/A/b/")) == "/a/b"
+    assert canonical_page("/A/b//") == "/a/b" and canonical_page("//?x") == "/" and canonical_page("") == ""
+
+
+def test_index_encoding_is_sparse(spark):
+    urls = spark.createDataFrame([("b",), ("a",), ("b",), ("c",)], "url string")
+    assert [tuple(r) for r in ops.index_encoding(urls).orderBy("index").collect()] == [
+        ("b", 2, 0, (2, [0], [1.0])), ("a", 1, 1, (2, [1], [1.0])), ("c", 1, 2, (2, [], []))]
 
 
 def test_canonicalize_registered_for_sql(spark, views):

@@ -34,7 +34,8 @@ def random_views(n=400):
     (purchases.revenue_cube, ["orders", "customer", "nation", "region"], purchases.REVENUE_CUBE_SQL)])
 def test_same_as_sql(spark, data_dir, duck, job, sources, sql):
     out = job(*[tables.load(spark, f"{data_dir}/sf0.01", t) for t in sources])
-    assert rows_of(out.collect()) == rows_of(duck.execute(sql).fetchall())
+    digits = lambda rows: rows_of([float(f"{v:.10g}") if isinstance(v, float) else v for v in r] for r in rows)  # sums differ in the last bits
+    assert digits(out.collect()) == digits(duck.execute(sql).fetchall())
 
 
 def test_revisions_and_feed(spark):

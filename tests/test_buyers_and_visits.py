@@ -34,8 +34,9 @@ def random_views(n=400):
     (purchases.revenue_cube, ["orders", "customer", "nation", "region"], purchases.REVENUE_CUBE_SQL)])
 def test_same_as_sql(spark, data_dir, duck, job, sources, sql):
     out = job(*[tables.load(spark, f"{data_dir}/sf0.01", t) for t in sources])
-    digits = lambda rows: rows_of([float(f"{v:.10g}") if isinstance(v, float) else v for v in r] for r in rows)  # sums differ in the last bits
-    assert digits(out.collect()) == digits(duck.execute(sql).fetchall())
+    found, expected = rows_of(out.collect()), rows_of(duck.execute(sql).fetchall())
+    same = lambda x, y: math.isclose(x, y, rel_tol=1e-12, abs_tol=2e-6) if isinstance(x, float) and isinstance(y, float) else x == y
+    assert len(found) == len(expected) and all(same(x, y) for a, b in zip(found, expected) for x, y in zip(a, b, strict=True))
 
 
 def test_revisions_and_feed(spark):

@@ -1,10 +1,13 @@
 """Drop boilerplate lines by their frequency within a site.
 
-Pages are grouped by host. A line's share is the number of the host's pages
-that contain it, divided by the host's page total; lines above the ratio are
-template text of that site and leave its pages. Only line hashes and counts are
-shuffled. What remains per host is a short list, since at most (lines per page
-/ ratio) lines of a host can exceed the ratio.
+Pages are grouped by host. A line's share is the number of the host's distinct
+texts that contain it, divided by the host's number of distinct texts; lines above
+the ratio are template text of that site and leave its pages. Near copies of one
+document share most of their lines too, and these are content: texts made up
+mostly of frequent lines don't count as evidence against a line, and no page loses
+most of its words. Only line hashes, word counts and line counts are shuffled. What
+remains per host is a short list, since at most (lines per page / ratio) lines of
+a host can exceed the ratio.
 """
 
 from __future__ import annotations
@@ -21,34 +24,66 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def site_boilerplate(pages: DataFrame, host: Column, text: Column, ratio: float, min_pages: int) -> DataFrame:
-    """(host, drop): per host the hashes of the lines on more than ``ratio`` of its pages and on ``min_pages`` at least."""
-    marked = pages.select(F.coalesce(host, F.lit(NO_HOST)).alias("host"), F.array_distinct(_lines(text)).alias("lines"))
-    totals = marked.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = marked.select("host", F.explode("lines").alias("line")).where(F.trim("line") != "") \
-        .groupBy("host", F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+def _words(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(r"\S+"))
+
+
+def _hashed(lines: Column) -> Column:
+    """Hash and word count of each line that isn't blank."""
+    return F.filter(F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), _words(line).alias("words"))),
+                    lambda x: x["words"] > 0)
+
+
+def _mostly(lines: Column, drop: Column) -> Column:
+    """Whether the hashed lines that are in ``drop`` hold more than half of the words."""
+    # as the element of an array, the lines are computed once and not again for each line
+    return F.transform(F.array(F.struct(lines.alias("all"), drop.alias("drop"))), lambda page: F.aggregate(
+        page["all"], F.lit(0), lambda lead, x: lead + F.when(F.array_contains(page["drop"], x["line"]), x["words"]).otherwise(-x["words"])) > 0)[0]
+
+
+def _frequent(texts: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    counts = texts.select("host", F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")) \
+        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     return counts.join(totals, "host").where(F.col("n") > ratio * F.col("pages")) \
         .groupBy("host").agg(F.collect_set("line").alias("drop"))
 
 
+def site_boilerplate(stages: Stages, pages: DataFrame, host: Column, text: Column, ratio: float, min_pages: int) -> DataFrame:
+    """(host, drop): per host the hashes of the lines on more than ``ratio`` of its distinct texts and on ``min_pages`` at least.
+
+    Only texts with at least half of their words in other lines count for a line.
+    """
+    texts = stages.write(pages.select(F.coalesce(host, F.lit(NO_HOST)).alias("host"), _hashed(_lines(text)).alias("lines")).distinct())
+    totals = stages.write(texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
+    frequent = stages.write(_frequent(texts, totals, ratio, min_pages))
+    unlike = texts.join(frequent, "host") \
+        .where(~_mostly(F.col("lines"), F.array_intersect(F.col("lines")["line"], "drop")))
+    drops = stages.write(_frequent(unlike, totals, ratio, min_pages))
+    stages.drop(texts, totals, frequent)
+    return drops
+
+
 def drop_boilerplate_lines(pages: DataFrame, host: Column, text_col: str = "text", ratio: float = 0.1,
                            min_pages: int = 20) -> DataFrame:
     """The pages with boilerplate lines removed from ``text_col``, plus ``dropped_lines``; other columns stay.
 
     Lines end at a line feed. Blank lines are never boilerplate. Pages without
-    a host form one group. A missing text stays missing, a text of nothing but
-    boilerplate becomes empty, and repeated rows count as pages of their own. An
-    existing column named ``dropped_lines`` is replaced. An empty table gives
-    an empty result.
+    a host form one group. A missing text stays missing, and a text that would
+    lose more than half of its words stays whole. Repeated texts of a host
+    count once. An existing column named ``dropped_lines`` is replaced. An
+    empty table gives an empty result.
     """
-    stages = Stages(pages.sparkSession, "boilerplate")
-    drops = stages.write(site_boilerplate(pages, host, F.col(text_col), ratio, min_pages))
+    drops = site_boilerplate(Stages(pages.sparkSession, "boilerplate"), pages, host, F.col(text_col), ratio, min_pages)
     key, drop = "__host", "__drop"
     lines = _lines(F.col(text_col))
-    kept = F.filter(lines, lambda line: ~F.array_contains(F.col(drop), F.xxhash64(line)))
     columns = [c for c in pages.columns if c != "dropped_lines"]
     joined = pages.withColumn(key, F.coalesce(host, F.lit(NO_HOST))) \
         .join(drops.select(F.col("host").alias(key), F.col("drop").alias(drop)), key, "left")
+    # hash sets find the few lines of a page that are boilerplate; only pages with such lines are searched further
+    found = F.array_intersect(F.transform(lines, lambda line: F.xxhash64(line)), F.col(drop))
+    kept = F.transform(F.array(F.struct(lines.alias("lines"), found.alias("found"))), lambda page: F.when(
+        (F.size(page["found"]) > 0) & ~_mostly(_hashed(page["lines"]), page["found"]),
+        F.filter(page["lines"], lambda line: ~F.array_contains(page["found"], F.xxhash64(line)))))[0]
     clean = joined.withColumn("__kept", F.when(F.col(drop).isNotNull(), kept))
     return clean.select(
         *[F.coalesce(F.array_join("__kept", "\n"), F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],

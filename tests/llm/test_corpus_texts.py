@@ -83,6 +83,18 @@ def test_boilerplate_of_a_site(spark):
     assert drop_boilerplate_lines(pages.limit(0), F.col("host")).count() == 0
 
 
+def test_copies_keep_their_text(spark):
+    body = [f"line {i} of the story" for i in range(20)]
+    near = lambda i: "\n".join(["site menu"] + body[:i % 20] + [f"edit {i}"] + body[i % 20 + 1:])
+    own = [f"text {i} about something else\nsite menu" for i in range(80)]
+    for copies in (["\n".join(body)] * 40, [near(i) for i in range(40)]):
+        quote = f"{body[3]}\n" + "its own words about the story " * 3
+        pages = spark.createDataFrame(list(enumerate(copies + own + [quote])), "id long, text string")
+        got = {r.id: r.text for r in drop_boilerplate_lines(pages, F.lit("a.example")).collect()}
+        assert [got[i] for i in range(40)] == [c.replace("site menu\n", "") for c in copies]
+        assert got[41] == "text 1 about something else" and got[120] == quote
+
+
 def test_license_texts(spark):
     mit = license_scan.MIT
     docs = [(1, "MIT License\n\nCopyright (c) 2020 A. Nobody\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE").replace(",", " ,")),

@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that a tenth of their source's documents share."""
+    """All documents, without the lines that over a hundredth of their source's documents share."""
     clean = drop_boilerplate_lines(docs, F.col("source"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -63,10 +63,12 @@ def site_boilerplate(stages: Stages, pages: DataFrame, host: Column, text: Colum
     return drops
 
 
-def drop_boilerplate_lines(pages: DataFrame, host: Column, text_col: str = "text", ratio: float = 0.1,
-                           min_pages: int = 20) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, host: Column, text_col: str = "text", ratio: float = 0.01,
+                           min_pages: int = 3) -> DataFrame:
     """The pages with boilerplate lines removed from ``text_col``, plus ``dropped_lines``; other columns stay.
 
+    A line is boilerplate on more than ``ratio`` of its host's pages; the least
+    number of pages only keeps a chance repetition on a small host from counting.
     Lines end at a line feed. Blank lines are never boilerplate. Pages without
     a host form one group. A missing text stays missing, and a text that would
     lose more than half of its words stays whole. Repeated texts of a host

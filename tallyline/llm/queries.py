@@ -69,7 +69,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that a tenth of its source's documents share."""
+    """Every document without the lines that over a hundredth of its source's documents share."""
     return drop_boilerplate_lines(table(spark, folder, "documents"), F.col("source"))
 
 

@@ -95,6 +95,19 @@ def test_copies_keep_their_text(spark):
         assert got[41] == "text 1 about something else" and got[120] == quote
 
 
+def test_repeated_lines_on_hosts_of_every_size(spark):
+    rows, want = [], {}
+    passage = "share this page\nwith all your friends\n"
+    for host, pages, planted in (("small", 10, 3), ("medium", 200, 4), ("hot", 3000, 40)):
+        for i in range(pages):
+            own = f"{host} page {i} has words of its own\nand {i} more of them after that"
+            text = ("menu of the site\n" if i < planted else "") + (passage if planted <= i < 2 * planted else "") + own
+            rows.append((f"{host}{i}", host, text + ("\nby chance" if i >= pages - 2 else "")))
+            want[f"{host}{i}"] = own + ("\nby chance" if i >= pages - 2 else "")
+    df = spark.createDataFrame(rows, "id string, host string, text string")
+    assert {r.id: r.text for r in drop_boilerplate_lines(df, F.col("host")).collect()} == want
+
+
 def test_license_texts(spark):
     mit = license_scan.MIT
     docs = [(1, "MIT License\n\nCopyright (c) 2020 A. Nobody\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE").replace(",", " ,")),

@@ -8,6 +8,9 @@ quotes or names a licence is none.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ SPELLINGS = {
     "authorisation": "authorization", "authorised": "authorized", "calibre": "caliber", "cancelled": "canceled",
     "capitalisations": "capitalizations", "catalogue": "catalog", "categorise": "categorize", "centre": "center",
     "emphasised": "emphasized", "favour": "favor", "favourite": "favorite", "fulfil": "fulfill", "fulfilment": "fulfillment",
+    "https": "http",
     "initialise": "initialize", "judgement": "judgment", "labelling": "labeling", "labour": "labor", "licence": "license",
     "maximise": "maximize", "modelled": "modeled", "modelling": "modeling", "noncommercial": "non commercial",
     "offence": "offense", "optimise": "optimize", "organisation": "organization", "organise": "organize",
@@ -52,18 +56,36 @@ this software in a product, an acknowledgment in the product documentation would
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution."""
 
-#: Licence texts without title and copyright line. Callers with a larger collection pass their own table.
+#: Short licence texts without title and copyright line; the folder ``licenses`` holds the longer ones, a file for each.
+#: Callers with a larger collection pass their own table.
 KNOWN = {"MIT": MIT, "ISC": _ISC_GRANT + _ISC_NOTICE + _ISC_REST, "0BSD": _ISC_GRANT + _ISC_REST, "Zlib": ZLIB}
-#: Title lines that may stand before a text.
-TITLES = r"(?:the )?(?:mit|isc|zlib|bsd zero clause) license"
+#: Title lines that may stand before a text, with or without a short name in brackets.
+TITLES = r"""(?:the )?(?:mit|isc|zlib|(?:new |modified |revised |simplified )?bsd(?: (?:zero|two|three|[023])[- ]clause)?(?: "\w+")?) licen[sc]e"""
+#: Copyright lines anywhere in a text have a sign, a year or a placeholder; a lettered clause (c) is none.
+COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|[©\d\[{<])|\(c\)[ \t]*(?:copyright|\d{4})|©)[^\n]*"
+#: Places where a licence names its holder, in canonical words, and what stands for every holder.
+HOLDERS = {
+    r" neither the names? of (?:\S+ ){1,40}?nor the names? of (?:\S+ ){0,4}?contributors ": " neither the name of the holder nor the names of its contributors ",
+    r" software is provided by (?:\S+ ){1,20}?as is and any express ": " software is provided by the holder as is and any express ",
+    r" as is and (?:\S+ ){1,20}?disclaims? all warranties ": " as is and the holder disclaims all warranties ",
+    r" in no event shall (?:\S+ ){1,20}?be liable for any (direct|special) ": " in no event shall the holder be liable for any $1 ",
+}
+#: The publisher's postal addresses in the GNU licences, by year of the copy.
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+             "675 Mass Ave, Cambridge, MA 02139, USA"]
+_ADDRESS = re.compile(r"(?:51\s+Franklin\s+St(?:reet)?|59\s+Temple\s+Place|675\s+Mass\s+Ave)\b.{1,60}?\bUSA", re.DOTALL)
+_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
-    """A text in lower case, without copyright and title lines, punctuation and repeated white space, in one spelling."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright )?(?:copyright \d|\(c\)|©)[^\n]*|all rights reserved\W*|" + TITLES + r"\W*)$", " ")
+    """A text in lower case, without copyright and title lines, punctuation, repeated white space and holders' names, in one spelling."""
+    lines = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{COPYRIGHT}|all rights reserved\W*|{TITLES}\W*)$", " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, standard in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {standard} "))
+    for named, standard in HOLDERS.items():
+        words = F.regexp_replace(words, named, standard)
     return F.trim(words)
 
 
@@ -73,8 +95,20 @@ def digest(text: Column) -> Column:
     return F.when(words != "", F.sha2(words, 256))
 
 
+def _forms(text: str) -> set[str]:
+    """The forms in which a text is handed on: with and without its appendix and clause numbers, and with each postal address."""
+    body, end, _ = text.partition(_END)
+    forms = {text, body, body + end}
+    if len(text) < 3000:
+        forms |= {re.sub(r"(?m)^\s*\d\.\s", "", form) for form in forms}
+    return forms | {_ADDRESS.sub(address, form) for form in forms for address in ADDRESSES}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(KNOWN.items()), "license string, text string")
+    """(license, text): the licences in ``KNOWN`` and in the folder ``licenses``, in all their forms."""
+    files = resources.files("tallyline.llm").joinpath("licenses").iterdir()
+    texts = KNOWN | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+    return spark.createDataFrame(sorted((name, form) for name, text in texts.items() for form in _forms(text)), "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pathlib
 import random
 
 import numpy as np
@@ -118,6 +119,22 @@ def test_license_texts(spark):
     assert {r.doc_id: r.digest for r in got}[3] is None
 
 
+def test_long_license_texts(spark):
+    files = {f.stem: f.read_text() for f in (pathlib.Path(license_scan.__file__).parent / "licenses").glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(files)
+    apache, bsd = files["Apache-2.0"], files["BSD-3-Clause"]
+    docs = [(name, name, text) for name, text in files.items()] + [  # the holders are made up
+        ("other lines", "Apache-2.0", "\n\n".join(" ".join(part.split()) for part in apache.split("\n\n"))),
+        ("no appendix", "Apache-2.0", apache[:apache.index("APPENDIX")]),
+        ("named", "BSD-3-Clause", 'BSD 3-Clause "New" License\n\n' + bsd.replace("the University", "Nobody, Inc.").replace("THE REGENTS", "NOBODY, INC.").replace("3. ", "")
+         .replace("1. ", "* ").replace("2. ", "* ")),
+        ("old address", "GPL-2.0", files["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        ("quoted", None, "Read this first.\n" + apache)]
+    df = spark.createDataFrame([(i, text) for i, _, text in docs], "doc_id string, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(df, license_scan.known_licenses(spark)).collect()}
+    assert got == {i: name for i, name, _ in docs}
+
+
 def test_fingerprints_and_edited_copies(spark):
     rng = random.Random(6)
     words = "the of and".split() + [f"word{i}" for i in range(80)]

@@ -60,9 +60,12 @@ this software in a product, an acknowledgment in the product documentation would
 #: Callers with a larger collection pass their own table.
 KNOWN = {"MIT": MIT, "ISC": _ISC_GRANT + _ISC_NOTICE + _ISC_REST, "0BSD": _ISC_GRANT + _ISC_REST, "Zlib": ZLIB}
 #: Title lines that may stand before a text, with or without a short name in brackets.
-TITLES = r"""(?:the )?(?:mit|isc|zlib|(?:new |modified |revised |simplified )?bsd(?: (?:zero|two|three|[023])[- ]clause)?(?: "\w+")?) licen[sc]e"""
+TITLES = r"""(?:the )?(?:mit|isc|zlib|(?:new |modified |revised |simplified )?bsd(?: (?:zero|two|three|[023])[- ]clause)?(?: "\w+")?) licen[sc]e""" \
+    r"(?:[ \t]*\([^()\n]{1,40}\))?"
 #: Copyright lines anywhere in a text have a sign, a year or a placeholder; a lettered clause (c) is none.
 COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|[©\d\[{<])|\(c\)[ \t]*(?:copyright|\d{4})|©)[^\n]*"
+#: Above the text, a line that starts with the word or the sign is enough.
+HEADING = r"\G[^\p{L}\p{N}]*(?:copyright\b|\(c\)|©)[^\n]*"
 #: Places where a licence names its holder, in canonical words, and what stands for every holder.
 HOLDERS = {
     r" neither the names? of (?:\S+ ){1,40}?nor the names? of (?:\S+ ){0,4}?contributors ": " neither the name of the holder nor the names of its contributors ",
@@ -80,7 +83,7 @@ _END = "END OF TERMS AND CONDITIONS"
 
 def canonical(text: Column) -> Column:
     """A text in lower case, without copyright and title lines, punctuation, repeated white space and holders' names, in one spelling."""
-    lines = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{COPYRIGHT}|all rights reserved\W*|{TITLES}\W*)$", " ")
+    lines = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{COPYRIGHT}|all rights reserved\W*|{TITLES}\W*)$|{HEADING}", " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, standard in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {standard} "))

@@ -135,6 +135,18 @@ def test_long_license_texts(spark):
     assert got == {i: name for i, name, _ in docs}
 
 
+def test_license_headings(spark):
+    mit, isc = license_scan.MIT, license_scan.KNOWN["ISC"]
+    docs = [  # the holders are made up
+        ("bracket", "MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n" + mit),
+        ("isc bracket", "ISC", "ISC License (ISC)\nCopyright 2020 A. Nobody\n\n" + isc.replace("THE AUTHOR", "THE COPYRIGHT HOLDER")),
+        ("no year", "MIT", "Copyright Nobody, Inc. and other Example contributors.\n" + mit),
+        ("title, no year", "MIT", "MIT License\n\nCopyright Nobody, Inc.\nCopyright Example contributors\nAll rights reserved.\n\n" + mit)]
+    df = spark.createDataFrame([(i, text) for i, _, text in docs], "doc_id string, text string")
+    got = {r.doc_id: r.license for r in license_scan.scan_licenses(df, license_scan.known_licenses(spark)).collect()}
+    assert got == {i: name for i, name, _ in docs}
+
+
 def test_fingerprints_and_edited_copies(spark):
     rng = random.Random(6)
     words = "the of and".split() + [f"word{i}" for i in range(80)]

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.boilerplate_lines import drop_boilerplate_lines
+from tallyline.llm.conversation_trie import branch_conversations, prefix_trie
 from tallyline.llm.fingerprints import as_text, fingerprint_documents
 from tallyline.llm.grid_join import near_duplicate_vectors
+from tallyline.llm.importance_resampling import resample
 from tallyline.llm.license_scan import known_licenses, scan_licenses
 from tallyline.llm.near_duplicates import near_duplicates
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality import score_quality
 from tallyline.llm.source_mix import mix_sources
 from tallyline.llm.toxicity import score_toxicity
+from tallyline.llm.vector_search import highest_products
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +86,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 4096 tokens."""
     packed = pack_documents(table(spark, folder, "documents"), packing_tokenizer())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest scores of every fiftieth vector, against all other vectors."""
+    return highest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct start of the conversations, branched within families of twenty, with what sharing it saves."""
+    return prefix_trie(branch_conversations(table(spark, folder, "conversations")))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its weight towards the benchmark's wording; five percent are drawn."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

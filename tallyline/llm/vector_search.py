@@ -29,6 +29,7 @@ QUERY_GROUP = 8192     # queries in a cell, about
 SEGMENTS = (16, 4, 2)  # lengths, from coarse to fine
 _ROWS, _COLUMNS = 1024, 4096  # pairs that are bounded at once
 _EXACT = 2.0 ** 53     # doubles hold whole numbers up to here
+_ROUNDING = 1e-12      # of a bound, as a share of the product of norms
 _FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
@@ -47,17 +48,6 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([parts.mean(axis=2), parts.std(axis=2)], axis=1) * np.sqrt(length)
 
 
-def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of the rows of a and b, as whole numbers."""
-    sizes = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
-    scores = np.einsum("ij,ij->i", a, b)
-    large = np.flatnonzero(sizes >= _EXACT)
-    scores = np.where(sizes < _EXACT, scores, 0).astype(np.int64)
-    for i in large:
-        scores[i] = sum(int(x) * int(y) for x, y in zip(a[i], b[i]))
-    return scores
-
-
 class _Search:
     """The k best candidates so far of each query of one cell."""
 
@@ -68,15 +58,15 @@ class _Search:
         self.floor = np.full(len(rows), -np.inf)  # the k-th best score
         self.best = np.zeros((3, 0), np.int64)    # query position, score, candidate id
 
-    def _add(self, rows, ids, vectors, pairs) -> None:
-        """Give the pairs exact scores and keep each query's k best."""
-        new = [self.best]
-        for at in range(0, len(pairs[0]), 1 << 17):
-            i, j = (p[at:at + (1 << 17)] for p in pairs)
-            other = self.rows[i] != rows[j]
-            i, j = i[other], j[other]
-            new.append(np.stack([i, exact_scores(self.vectors[i], vectors[j]), ids[j]]))
-        found = np.concatenate(new, axis=1)
+    def _add(self, rows, ids, vectors, norms, i, j, scores) -> None:
+        """Keep each query's k best, with the pairs (i, j) of queries and candidates and their scores."""
+        other = self.rows[i] != rows[j]
+        i, j, scores = i[other], j[other], scores[other]
+        large = self.norms[i] * norms[j] >= _EXACT
+        exact = np.where(large, 0, scores).astype(np.int64)
+        for at in np.flatnonzero(large):
+            exact[at] = sum(int(x) * int(y) for x, y in zip(self.vectors[i[at]], vectors[j[at]]))
+        found = np.concatenate([self.best, np.stack([i, exact, ids[j]])], axis=1)
         found = found[:, np.lexsort((found[2], -found[1], found[0]))]
         starts = np.searchsorted(found[0], np.arange(len(self.rows)))
         place = np.arange(found.shape[1]) - starts[found[0]]
@@ -90,19 +80,22 @@ class _Search:
         levels = [segment_statistics(vectors, n) for n in SEGMENTS]
         for at in range(0, len(self.rows), _ROWS):
             part = slice(at, at + _ROWS)
-            slack = 1e-9 * np.outer(self.norms[part], norms) + 1e-9  # rounding of the bounds
+            slack = _ROUNDING * np.outer(self.norms[part], norms)
             bound = self.levels[0][part] @ levels[0].T + slack
             if np.isneginf(self.floor[part]).any():  # promising candidates first: they set the bar
-                width = min(self.k + 1, bound.shape[1])
-                first = np.argpartition(-bound, width - 1, axis=1)[:, :width]
-                seeds = (np.repeat(np.arange(len(bound)), width) + at, first.ravel())
-                self._add(rows, ids, vectors, seeds)
-                bound[seeds[0] - at, seeds[1]] = -np.inf
-            alive = bound >= self.floor[part, None]
+                width = min(4 * self.k + 1, bound.shape[1])
+                j = np.argpartition(-(self.levels[-1][part] @ levels[-1].T), width - 1, axis=1)[:, :width].ravel()
+                i = np.repeat(np.arange(len(bound)), width)
+                bound[i, j] = -np.inf
+                self._add(rows, ids, vectors, norms, i + at, j, np.einsum("ij,ij->i", self.vectors[i + at], vectors[j]))
+            alive = (bound >= self.floor[part, None]) & (bound > -np.inf)
             for mine, theirs in zip(self.levels[1:], levels[1:]):
                 alive &= mine[part] @ theirs.T + slack >= self.floor[part, None]
-            i, j = np.nonzero(alive & (bound > -np.inf))
-            self._add(rows, ids, vectors, (i + at, j))
+            across, down = np.flatnonzero(alive.any(axis=0)), np.flatnonzero(alive.any(axis=1))
+            scores = self.vectors[part][down] @ vectors[across].T
+            good = alive[np.ix_(down, across)] & (scores + slack[np.ix_(down, across)] >= self.floor[part][down, None])
+            i, j = np.nonzero(good)
+            self._add(rows, ids, vectors, norms, down[i] + at, across[j], scores[i, j])
 
     def found(self) -> pa.RecordBatch:
         at, score, candidate = self.best

@@ -34,11 +34,12 @@ def _hashed(lines: Column) -> Column:
                     lambda x: x["words"] > 0)
 
 
-def _mostly(lines: Column, drop: Column) -> Column:
-    """Whether the hashed lines that are in ``drop`` hold more than half of the words."""
+def _mostly(lines: Column, drop: Column, most: float) -> Column:
+    """Whether the hashed lines that are in ``drop`` hold more than the share ``most`` of the words."""
     # as the element of an array, the lines are computed once and not again for each line
     return F.transform(F.array(F.struct(lines.alias("all"), drop.alias("drop"))), lambda page: F.aggregate(
-        page["all"], F.lit(0), lambda lead, x: lead + F.when(F.array_contains(page["drop"], x["line"]), x["words"]).otherwise(-x["words"])) > 0)[0]
+        page["all"], F.lit(0.0), lambda lead, x: lead + x["words"] * (
+            F.array_contains(page["drop"], x["line"]).cast("int") - most)) > 1e-6)[0]
 
 
 def _frequent(texts: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
@@ -48,45 +49,53 @@ def _frequent(texts: DataFrame, totals: DataFrame, ratio: float, min_pages: int)
         .groupBy("host").agg(F.collect_set("line").alias("drop"))
 
 
-def site_boilerplate(stages: Stages, pages: DataFrame, host: Column, text: Column, ratio: float, min_pages: int) -> DataFrame:
-    """(host, drop): per host the hashes of the lines on more than ``ratio`` of its distinct texts and on ``min_pages`` at least.
+def site_boilerplate(stages: Stages, pages: DataFrame, host: Column, text: Column, ratio: float, min_pages: int,
+                     most: float) -> DataFrame:
+    """(host, frequent, drop): per host the hashes of its frequent lines and of those that are boilerplate.
 
-    Only texts with at least half of their words in other lines count for a line.
+    Frequent lines are on more than ``ratio`` of the distinct texts and on ``min_pages`` at least. For boilerplate,
+    texts count only if frequent lines hold at most the share ``most`` of their words.
     """
     texts = stages.write(pages.select(F.coalesce(host, F.lit(NO_HOST)).alias("host"), _hashed(_lines(text)).alias("lines")).distinct())
     totals = stages.write(texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
     frequent = stages.write(_frequent(texts, totals, ratio, min_pages))
     unlike = texts.join(frequent, "host") \
-        .where(~_mostly(F.col("lines"), F.array_intersect(F.col("lines")["line"], "drop")))
-    drops = stages.write(_frequent(unlike, totals, ratio, min_pages))
+        .where(~_mostly(F.col("lines"), F.array_intersect(F.col("lines")["line"], "drop"), most))
+    drops = stages.write(frequent.withColumnRenamed("drop", "frequent").join(_frequent(unlike, totals, ratio, min_pages), "host", "left")
+                         .select("host", "frequent", F.coalesce("drop", F.array().cast("array<bigint>")).alias("drop")))
     stages.drop(texts, totals, frequent)
     return drops
 
 
 def drop_boilerplate_lines(pages: DataFrame, host: Column, text_col: str = "text", ratio: float = 0.01,
-                           min_pages: int = 3) -> DataFrame:
-    """The pages with boilerplate lines removed from ``text_col``, plus ``dropped_lines``; other columns stay.
+                           min_pages: int = 3, most: float = 0.5) -> DataFrame:
+    """The pages with boilerplate lines removed from ``text_col``, plus ``dropped_lines`` and ``kept_whole``; other columns stay.
 
     A line is boilerplate on more than ``ratio`` of its host's pages; the least
     number of pages only keeps a chance repetition on a small host from counting.
     Lines end at a line feed. Blank lines are never boilerplate. Pages without
-    a host form one group. A missing text stays missing, and a text that would
-    lose more than half of its words stays whole. Repeated texts of a host
-    count once. An existing column named ``dropped_lines`` is replaced. An
-    empty table gives an empty result.
+    a host form one group. A missing text stays missing. A page that would lose
+    more than the share ``most`` of its words stays whole, as it is either a near
+    copy of others or nothing but template; ``kept_whole`` marks it, and with
+    ``most`` = 1 there are none. Repeated texts of a host count once. Existing
+    columns of the two new names are replaced. An empty table gives an empty result.
     """
-    drops = site_boilerplate(Stages(pages.sparkSession, "boilerplate"), pages, host, F.col(text_col), ratio, min_pages)
-    key, drop = "__host", "__drop"
+    drops = site_boilerplate(Stages(pages.sparkSession, "boilerplate"), pages, host, F.col(text_col), ratio, min_pages, most)
+    key = "__host"
     lines = _lines(F.col(text_col))
-    columns = [c for c in pages.columns if c != "dropped_lines"]
+    columns = [c for c in pages.columns if c not in ("dropped_lines", "kept_whole")]
     joined = pages.withColumn(key, F.coalesce(host, F.lit(NO_HOST))) \
-        .join(drops.select(F.col("host").alias(key), F.col("drop").alias(drop)), key, "left")
-    # hash sets find the few lines of a page that are boilerplate; only pages with such lines are searched further
-    found = F.array_intersect(F.transform(lines, lambda line: F.xxhash64(line)), F.col(drop))
-    kept = F.transform(F.array(F.struct(lines.alias("lines"), found.alias("found"))), lambda page: F.when(
-        (F.size(page["found"]) > 0) & ~_mostly(_hashed(page["lines"]), page["found"]),
-        F.filter(page["lines"], lambda line: ~F.array_contains(page["found"], F.xxhash64(line)))))[0]
-    clean = joined.withColumn("__kept", F.when(F.col(drop).isNotNull(), kept))
+        .join(drops.select(F.col("host").alias(key), F.col("frequent").alias("__frequent"), F.col("drop").alias("__drop")), key, "left")
+    # hash sets find the few lines of a page that are frequent; only pages with such lines are searched further
+    found = F.array_intersect(F.transform(lines, lambda line: F.xxhash64(line)), F.col("__frequent"))
+    split = F.transform(F.array(F.struct(lines.alias("lines"), found.alias("found"), F.array_intersect(found, "__drop").alias("drop"))),
+                        lambda page: F.when(F.size(page["found"]) > 0, F.struct(
+                            _mostly(_hashed(page["lines"]), page["found"], most).alias("alike"),
+                            F.when((F.size(page["drop"]) > 0) & ~_mostly(_hashed(page["lines"]), page["drop"], most), F.filter(
+                                page["lines"], lambda line: ~F.array_contains(page["drop"], F.xxhash64(line)))).alias("lines"))))[0]
+    clean = joined.withColumn("__split", F.when(F.col("__frequent").isNotNull(), split))
+    kept = F.col("__split.lines")
     return clean.select(
-        *[F.coalesce(F.array_join("__kept", "\n"), F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
-        F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)).alias("dropped_lines"))
+        *[F.coalesce(F.array_join(kept, "\n"), F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
+        F.when(kept.isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("dropped_lines"),
+        F.coalesce(kept.isNull() & F.col("__split.alike"), F.lit(False)).alias("kept_whole"))

@@ -139,14 +139,14 @@ def _sketch_batches(width: int):
         hashes, sketch = shingle_hasher(width), sketcher()
         for b in batches:
             sizes, digests, sketches = [], [], []
-            for text in b.column(1):
+            for text in b.column(2):
                 h = hashes(text.as_py())
                 sizes.append(len(h))
                 digests.append(xxhash.xxh3_128_digest(h.tobytes()))
                 sketches.append(sketch(h) if len(h) else None)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.list_(pa.int32()))], ["id", "n_shingles", "digest", "sketch"])
+                [b.column(0), b.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(sketches, pa.list_(pa.int32()))], ["doc", "text_key", "n_shingles", "digest", "sketch"])
     return run
 
 
@@ -296,28 +296,35 @@ class _Leaves:
         return F.pmod(F.xxhash64("id", "node"), F.col("blocks")).cast("int")
 
 
+def text_key(text):
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(text)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     threshold: int = 80, missed: float = 1e-6) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``threshold`` percent or more.
 
-    Returns (doc_id, n_shingles, component_id, kept), one row per input row:
-    component_id is the smallest id reachable over links, itself included, and
-    kept marks the document that has it. ``missed`` is the accepted chance of
-    not seeing a link right at the threshold.
+    Returns (doc_id, n_shingles, component_id, kept, text_key, group_id), one row
+    per input row: component_id is the smallest id reachable over links, itself
+    included, and kept marks the document that has it. ``missed`` is the accepted
+    chance of not seeing a link right at the threshold. Ids must be whole numbers.
 
     Missing and blank texts have no shingles and link with nothing. Rows that
-    repeat an id count as documents of their own with one group. A row without
-    an id links with nothing, has no component and is kept. An empty table
-    gives an empty result.
+    repeat an id are documents of their own: ``text_key``, a hash of the text,
+    tells them apart, and ``group_id`` differs between groups even where their
+    smallest ids are equal. A row without an id, or without shingles, has no
+    group_id; without an id it links with nothing, has no component and is kept.
+    An empty table gives an empty result.
     """
     spark = docs.sparkSession
     stages = Stages(spark, "near-duplicates")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
     sketched = stages.write(texts.mapInArrow(
-        _sketch_batches(width), "id long, n_shingles long, digest binary, sketch array<int>"))
-    usable = sketched.where("id is not null and n_shingles > 0")
-    sets = stages.write(usable.groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("s"))
-                        .select("digest", "s.id", "s.sketch"))
+        _sketch_batches(width), "doc long, text_key long, n_shingles long, digest binary, sketch array<int>"))
+    usable = sketched.where("doc is not null and n_shingles > 0")
+    sets = stages.write(usable.groupBy("digest").agg(F.min(F.struct("doc", "text_key", "sketch")).alias("s"))
+                        .select("digest", "s.*", F.monotonically_increasing_id().alias("id")))
     share = threshold / 100
     trees = max(1, min(SKETCH, math.ceil(math.log(missed) / math.log(1 - share)))) if share < 1 else 1
     cut = max(1, math.floor(SKETCH * share - SLACK * math.sqrt(SKETCH * share * (1 - share))))
@@ -325,8 +332,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaves = _Leaves(stages, single, single.count(), trees)
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        """The texts of some documents: how many there are grows with the input, so they are never broadcast."""
-        return texts.join(ids.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
+        """A text of each of these sets: how many there are grows with the input, so they are never broadcast."""
+        wanted = ids.select("id").distinct().join(sets.select("id", "doc", "text_key"), "id")
+        return texts.join(wanted.hint("shuffle_hash"), ["doc", "text_key"]).dropDuplicates(["doc", "text_key"]).select("id", "text")
 
     in_block = F.when((F.col("id") == F.col("pivot")) & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1)) \
         .otherwise(F.array(leaves.block()))
@@ -367,11 +375,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not across.isEmpty():
         labels = stages.write(linked_components(links.unionByName(across)))
 
-    of_set = sets.select("digest", F.col("id").alias("first")).join(
-        labels.withColumnRenamed("id", "first"), "first", "left") \
-        .select("digest", F.coalesce("label", "first").alias("label"))
-    known = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    return sketched.select("id", "n_shingles", F.when(known, F.col("digest")).alias("digest")) \
+    linked = stages.write(sets.select("digest", "doc", "id").join(labels, "id"))
+    least = linked.groupBy("label").agg(F.min("doc").alias("least"))
+    in_group = linked.join(least, "label").select("digest", "label", "least")
+    of_set = sets.select("digest", "doc", "id").join(in_group, "digest", "left").select(
+        "digest", F.coalesce("label", "id").alias("group_id"), F.coalesce("least", "doc").alias("component_id"))
+    known = F.col("doc").isNotNull() & (F.col("n_shingles") > 0)
+    component = F.coalesce("component_id", "doc")
+    return sketched.select("doc", "text_key", "n_shingles", F.when(known, F.col("digest")).alias("digest")) \
         .join(of_set, "digest", "left") \
-        .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("label", "id").alias("component_id"),
-                F.coalesce(F.coalesce("label", "id") == F.col("id"), F.lit(True)).alias("kept"))
+        .select(F.col("doc").alias("doc_id"), "n_shingles", component.alias("component_id"),
+                F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"), "text_key", "group_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one with the smallest id.
+
+    Unlike texts all stay, also where they share an id. Rows without an id or
+    without words stay. ``options`` are those of ``near_duplicates``.
+    """
+    stages = Stages(docs.sparkSession, "near-duplicate-rows")
+    rows = stages.write(near_duplicates(docs, id_col, text_col, **options).where("group_id is not null")
+                        .groupBy("group_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows")))
+    first = rows.groupBy("group_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    marked = stages.write(rows.join(first, "group_id").withColumn("stays", F.col("first") == F.struct("doc_id", "text_key")))
+    document = [F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")]
+    repeated = stages.write(marked.where("stays and rows > 1").select(document))
+    gone = stages.write(marked.where("not stays").select(document))
+    keyed = docs.withColumns({"__id": F.col(id_col).cast("bigint"), "__key": text_key(F.col(text_col))})
+    # how many rows go grows with the documents, so they are never broadcast
+    left = keyed.join(gone.unionAll(repeated).hint("shuffle_hash"), ["__id", "__key"], "left_anti")
+    once = keyed.join(repeated, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"])
+    return left.unionByName(once).select(docs.columns)

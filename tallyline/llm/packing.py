@@ -1,9 +1,11 @@
 """Pack tokenised documents into fixed-length training sequences, as few as possible.
 
-Every task packs the documents of its own partition while it tokenises them, so
-no text and no token is shuffled. It holds a bounded buffer of pieces; each time
-the buffer is full, sequences that are nearly full leave it and the pieces of
-the others wait for better company.
+Every task packs the documents of its own partition while it tokenises them. It
+holds a bounded buffer of pieces; each time the buffer is full, sequences that are
+nearly full leave it and the pieces of the others wait for better company. What
+still waits at the end of a task is handed on: these few pieces of all tasks are
+dealt out again, to far fewer tasks, and packed together. So the number of
+sequences hardly depends on how the documents are partitioned.
 
 A sequence is filled greedily with the longest piece that still fits. When none
 fits any more, its smallest piece is replaced by the two waiting pieces that
@@ -13,16 +15,22 @@ fill the widened gap more tightly, if there are such two.
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.session import Stages
 
 #: Pieces that wait in a task at most: with sequences of 4096 tokens about 64 MB of ids.
 BUFFER = 4096
 #: A sequence that misses no more than this share of its length leaves the buffer early.
 LOOSE = 0.002
+#: Pieces that a task packs of those that others handed on, about.
+HANDED_ON = 16384
 _SCHEMA = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -130,12 +138,24 @@ def fill_sequences(lengths: list[int], capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _pack(tokenizer_file: str, capacity: int, end_id: int, id_type: pa.DataType):
+_NAMES = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+
+
+def _pieces(tokenizer_file: str, capacity: int, end_id: int, batches):
+    """Tokenises (doc_id, text) batches into (doc_id, piece, start, ids)."""
+    encode = word_encoder(tokenizer_file)
+    end = np.array([end_id], "<u4").tobytes()
+    for b in batches:
+        for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
+            ids = encode(text.as_py()) + end
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                yield doc, piece, at // 4, ids[at:at + 4 * capacity]
+
+
+def _pack(pieces_of, capacity: int, id_type: pa.DataType, hand_on: bool):
+    """Packs the pieces of a partition. With ``hand_on`` the last loose ones come out without a sequence."""
     def run(batches):
-        encode = word_encoder(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
-        made = (TaskContext.get().partitionId() << 33)
-        names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+        made = (TaskContext.get().partitionId() << 33) + (0 if hand_on else 1 << 62)
         kinds = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
         def settle(buffer, last):
@@ -152,26 +172,27 @@ def _pack(tokenizer_file: str, capacity: int, end_id: int, id_type: pa.DataType)
                     rows.append((doc, piece, start, len(ids) // 4, ids, made, at))
                     at += len(ids) // 4
                 made += 1
-            if not last and len(kept) > BUFFER // 2:  # nothing better will come of them soon
-                more, kept = settle(kept, True)
-                rows += more
             return rows, kept
 
+        def loose(pieces):
+            return [(doc, piece, start, len(ids) // 4, ids, None, None) for doc, piece, start, ids in pieces]
+
         def out(rows):
             for at in range(0, len(rows), 2000):
                 cols = zip(*rows[at:at + 2000])
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds)], _NAMES)
 
         buffer = []
-        for b in batches:
-            for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
-                ids = encode(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    buffer.append((doc, piece, at // 4, ids[at:at + 4 * capacity]))
-                    if len(buffer) >= BUFFER:
-                        rows, buffer = settle(buffer, False)
-                        yield from out(rows)
-        yield from out(settle(buffer, True)[0])
+        for piece in pieces_of(batches):
+            buffer.append(piece)
+            if len(buffer) >= BUFFER:
+                rows, buffer = settle(buffer, False)
+                yield from out(rows)
+                if len(buffer) > BUFFER // 2:  # nothing better will come of them soon
+                    yield from out(loose(buffer) if hand_on else settle(buffer, True)[0])
+                    buffer = []
+        rows, buffer = settle(buffer, not hand_on)
+        yield from out(rows + loose(buffer))
     return run
 
 
@@ -189,7 +210,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
+    spark = docs.sparkSession
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     kind = rows.schema["doc_id"].dataType
-    return rows.mapInArrow(_pack(tokenizer_file, capacity, end_id, to_arrow_type(kind)),
-                           f"doc_id {kind.simpleString()}, {_SCHEMA}")
+    schema, arrow = f"doc_id {kind.simpleString()}, {_SCHEMA}", to_arrow_type(kind)
+    tokenised = partial(_pieces, tokenizer_file, capacity, end_id)
+    packed = Stages(spark, "packing").write(rows.mapInArrow(_pack(tokenised, capacity, arrow, True), schema))
+    waiting = packed.where("sequence_id is null").select("doc_id", "piece", "start", "ids")
+    tasks = -(-waiting.count() // HANDED_ON) or 1
+    spread = F.xxhash64("piece", "start", "ids")  # the same pieces in every run, whatever the partitions
+    again = waiting.repartition(tasks, spread).mapInArrow(
+        _pack(lambda batches: (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), capacity, arrow, False), schema)
+    return packed.where("sequence_id is not null").unionByName(again)

@@ -89,19 +89,22 @@ def _pool(table: np.ndarray):
 
 
 class Network:
-    """Two dense layers with a temperature on the output."""
+    """Two dense layers with a temperature on the output.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60, seed: int = 3):
+    The temperature comes from ``folds`` networks that each score the rows they
+    didn't learn from.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60, seed: int = 3, folds: int = 4):
         rng = np.random.default_rng(seed)
         self.mean, self.scale, self.temperature = x.mean(0), x.std(0) + 1e-6, 1.0
-        kept = rng.random(len(x)) < 0.2 if len(x) >= 500 else np.zeros(len(x), bool)
         z = (x - self.mean) / self.scale
         self.params = [rng.normal(0, x.shape[1]**-0.5, (x.shape[1], hidden)), np.zeros(hidden),
                        rng.normal(0, hidden**-0.5, hidden), np.zeros(1)]
         first, second = ([np.zeros_like(p) for p in self.params] for _ in range(2))
-        train, t = np.flatnonzero(~kept), 0
+        t = 0
         for _ in range(epochs):
-            for rows in np.array_split(rng.permutation(train), max(1, len(train) // 64)):
+            for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
                 t += 1
                 h = np.maximum(z[rows] @ self.params[0] + self.params[1], 0)
                 miss = (_sigmoid(h @ self.params[2] + self.params[3]) - y[rows]) / len(rows)
@@ -111,10 +114,14 @@ class Network:
                     first[i] = 0.9 * first[i] + 0.1 * g
                     second[i] = 0.999 * second[i] + 0.001 * g * g
                     self.params[i] -= 0.003 * (first[i] / (1 - 0.9**t)) / (np.sqrt(second[i] / (1 - 0.999**t)) + 1e-8)
-        if kept.any():
-            raw, truth = self.raw(x[kept]), y[kept]
-            loss = lambda c: -np.log(np.maximum(np.where(truth == 1, _sigmoid(raw / c), 1 - _sigmoid(raw / c)), 1e-12)).mean()
-            self.temperature = min(np.geomspace(0.25, 8, 60), key=loss)
+        if folds:
+            fold = np.empty(len(x), int)
+            fold[np.lexsort((rng.random(len(x)), y))] = np.arange(len(x)) % folds  # each class spread evenly
+            raw = np.zeros(len(x))
+            for k in np.unique(fold):
+                raw[fold == k] = Network(x[fold != k], y[fold != k], hidden, epochs, seed, folds=0).raw(x[fold == k])
+            right = np.where(y == 1, raw, -raw)
+            self.temperature = min(np.geomspace(0.25, 8, 60), key=lambda c: np.logaddexp(0, -right / c).mean())
 
     def raw(self, x: np.ndarray) -> np.ndarray:
         h = np.maximum((x - self.mean) / self.scale @ self.params[0] + self.params[1], 0)

@@ -145,7 +145,7 @@ def mix_sources(docs: DataFrame, sources: Column, weights=(3, 1, 2), share: floa
         "pattern string, whole long, rest long, source_size long, target double")
     upto = F.sum("size").over(Window.partitionBy("pattern").orderBy("bin"))
     edges = bins.withColumn("upto", upto).join(plan, "pattern") \
-        .where((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("size") <= F.col("rest"))) \
+        .where((F.col("rest") > 0) & (F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("size") <= F.col("rest"))) \
         .select("pattern", F.col("bin").alias("edge"), (F.col("rest") - F.col("upto") + F.col("size")).alias("need"))
     edges = spark.createDataFrame(edges.collect(), "pattern string, edge long, need long")
     # in the edge bin documents are taken in hash order while they fit; the one that closes the gap best comes last

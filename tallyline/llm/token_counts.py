@@ -3,8 +3,9 @@
 A tokenizer's split pattern cuts a text into pre-tokens, which are encoded one by
 one, so a document's count is the sum over its pre-tokens. They are gathered in
 segments, and a binary tree over the segments holds subtree sums. An edit cuts
-only the touched segments anew, from the segment before the edit on, since a
-pre-token may look one character ahead. The new cut goes on until it meets an old
+only the touched segments anew. The cut starts before the white space and the
+possible contraction (such as 're) that lead up to the edit, since these may be
+split otherwise now. The new cut goes on until it meets an old
 segment's start: from there on the text, and so the count, is as before. Then the
 sums above the changed segments are updated.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the byte-level rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SEGMENT = 64   # pre-tokens in a segment
+CONTRACTION = 3  # characters in the longest contraction of the pattern
 TREE = "struct<spans: array<int>, sums: array<long>>"
 _TREE_ARROW = pa.struct([("spans", pa.list_(pa.int32())), ("sums", pa.list_(pa.int64()))])
 
@@ -91,7 +93,10 @@ class Counted:
         at = min(max(at, 0), len(self.text))
         remove = min(max(remove, 0), len(self.text) - at)
         starts = [0, *accumulate(self.spans)]
-        first = max(0, bisect_right(starts, max(0, at - 1)) - 1)  # the segment of the character before the edit
+        steady = at
+        while steady and self.text[steady - 1].isspace():
+            steady -= 1
+        first = max(0, bisect_right(starts, max(0, steady - CONTRACTION)) - 1)
         first = min(first, len(self.spans))
         self.text = self.text[:at] + insert + self.text[at + remove:]
         shift = len(insert) - remove

@@ -4,7 +4,11 @@ Features of a document are rates, so its length doesn't matter: words of a
 general insult list and of a lexicon learned from labelled rows, insults near a
 second-person word, capitals, punctuation, and words that hide letters behind
 digits or symbols. The learned lexicon holds words and word beginnings that are
-far more common in toxic documents; a labelled row never counts its own words.
+far more common in toxic documents.
+
+Labelled rows are dealt into folds. A labelled row's features come from a lexicon
+of the other folds, and the calibration learns from scores of trees that never saw
+the row, so both look as they do for new documents, however few labels there are.
 
 The lexicon and the model are fitted on a bounded, seeded sample of labelled
 rows (``sample``); every document is scored over its whole text.
@@ -12,9 +16,9 @@ rows (``sample``); every document is scored over its whole text.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.llm.near_duplicates import text_key
 from tallyline.session import Stages
 
 #: Common insults in English, German, French and Spanish.
@@ -47,6 +52,7 @@ FEATURES = ["insults", "insult_kinds", "near_you", "learned", "learned_kinds", "
             "disguised_insults"]
 #: Words in a smaller share of the toxic documents say too little to be in the lexicon.
 RARE = 0.015
+FOLDS = 3
 STEMS = range(3, 8)  # lengths of word beginnings in the learned lexicon
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+")
@@ -60,46 +66,28 @@ def _units(word: str):
 
 
 def _unit_counts(batches):
-    """Labelled documents per unit: in all and in toxic ones."""
+    """Labelled documents per unit and class, in each fold."""
     for b in batches:
-        total, toxic = Counter(), Counter()
-        for text, label in zip(b.column(0), b.column(1).to_pylist()):
-            units = {u for w in set(_WORD.findall((text.as_py() or "").lower())) for u in _units(w)}
-            total.update(units)
-            if label:
-                toxic.update(units)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(toxic), pa.string()), pa.array(list(toxic.values()), pa.int64()),
-             pa.array([total[u] for u in toxic], pa.int64())], ["unit", "toxic", "total"])
-        rest = [u for u in total if u not in toxic]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rest, pa.string()), pa.array([0] * len(rest), pa.int64()),
-             pa.array([total[u] for u in rest], pa.int64())], ["unit", "toxic", "total"])
-
-
-def _featurizer(lexicon: dict, n_toxic: int, n_clean: int):
-    """A function from (text, its label where it was counted in the lexicon) to the features."""
-    def strength(toxic: int, clean: int, label) -> float:
-        t, c = n_toxic - (label == 1), n_clean - (label == 0)
-        toxic, clean = toxic - (label == 1), clean - (label == 0)
-        if toxic < 2:
-            return 0.0
-        return math.log((toxic + 0.5) / (t + 1) / ((clean + 0.5) / (c + 1)))
-
-    plain: dict[str, float] = {}
-
-    def weight(word: str, label) -> float:
-        if label is None and word in plain:
-            return plain[word]
-        found = [strength(*lexicon[u], label) for u in _units(word) if u in lexicon]
-        value = max(found, default=0.0)
-        if label is None:
-            if len(plain) > 300_000:
-                plain.clear()
-            plain[word] = value
-        return value
-
-    def features(text: str | None, label) -> list[float]:
+        counts = Counter()
+        for text, label, fold in zip(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist()):
+            counts.update((u, label, fold) for u in {u for w in set(_WORD.findall((text.as_py() or "").lower())) for u in _units(w)})
+        columns = [*(zip(*counts) if counts else [()] * 3), counts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int64()))],
+                                         ["unit", "label", "fold", "n"])
+
+
+def _featurizer(lexicon: dict[str, float]):
+    """A function from a text to its features; the lexicon holds each unit's log odds."""
+    class Weights(dict):
+        def __missing__(self, word: str) -> float:
+            if len(self) > 300_000:
+                self.clear()
+            self[word] = value = max((lexicon[u] for u in _units(word) if u in lexicon), default=0.0)
+            return value
+
+    weights = Weights()
+
+    def features(text: str | None) -> list[float]:
         text = text or ""
         lower = text.lower()
         words = _WORD.findall(lower)
@@ -112,7 +100,7 @@ def _featurizer(lexicon: dict, n_toxic: int, n_clean: int):
             at = np.array([i for i, w in enumerate(words) if w in insults])
             if you:
                 near = int((np.abs(at - np.array(you)[np.clip(np.searchsorted(you, at), 0, len(you) - 1)]) <= 4).sum())
-        learned = {w: s for w in counts if (s := weight(w, label)) > 1.5}
+        learned = {w: s for w in counts if (s := weights[w]) > 1.5}
         codes = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
         disguised = _DISGUISED.findall(lower)
         chars = max(1, len(text))
@@ -125,27 +113,36 @@ def _featurizer(lexicon: dict, n_toxic: int, n_clean: int):
     return features
 
 
-def _feature_batches(lexicon, n_toxic, n_clean):
+def _dense(rows: DataFrame, lexicons: list[dict]) -> DataFrame:
+    """(key, label, fold, features) of (key, label, fold, text) rows; ``fold`` says which lexicon."""
     def run(batches):
-        features = _featurizer(lexicon, n_toxic, n_clean)
+        featurizers = [_featurizer(lexicon) for lexicon in lexicons]
         for b in batches:
-            labels = b.column(2).to_pylist()
-            rows = [features(t.as_py(), y) for t, y in zip(b.column(1), labels)]
-            cols = np.array(rows, float).reshape(-1, len(FEATURES)).T
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), *map(pa.array, cols)], ["doc_id", "label", *FEATURES])
-    return run
-
+            values = [featurizers[fold](text.as_py()) for fold, text in zip(b.column(2).to_pylist(), b.column(3))]
+            columns = np.array(values, float).reshape(-1, len(FEATURES)).T
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], *map(pa.array, columns)], ["key", "label", "fold", *FEATURES])
 
-def _dense(rows: DataFrame, *fitted) -> DataFrame:
-    """(doc_id, label, features) of (doc_id, text, label) rows."""
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    wide = rows.mapInArrow(_feature_batches(*fitted), f"doc_id {kind}, label int, " + ", ".join(f"{f} double" for f in FEATURES))
+    kind = rows.schema["key"].dataType.simpleString()
+    wide = rows.select("key", "label", "fold", "text").mapInArrow(
+        run, f"key {kind}, label int, fold int, " + ", ".join(f"{f} double" for f in FEATURES))
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(wide)
 
 
+def _lexicon(counts: DataFrame, sizes: dict, left_out: int) -> dict[str, float]:
+    """Log odds of the units that are common and far more frequent in toxic rows, without one fold."""
+    n = [sum(k for (label, fold), k in sizes.items() if label == y and fold != left_out) for y in (0, 1)]
+    units = counts.where(F.col("fold") != left_out).groupBy("unit").agg(
+        *(F.coalesce(F.sum(F.when(F.col("label") == y, F.col("n"))), F.lit(0)).alias(c) for y, c in enumerate(("clean", "toxic"))))
+    odds = ((F.col("toxic") + 0.5) / (n[1] + 1)) / ((F.col("clean") + 0.5) / (n[0] + 1))
+    common = F.col("toxic") >= max(2, RARE * n[1])
+    return {r.unit: r.odds for r in units.where(common & (odds > 4)).select("unit", F.log(odds).alias("odds")).collect()}
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 12_000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 7) -> DataFrame:
-    """(doc_id, score): the calibrated chance that a document is toxic, for every row of ``docs``.
+    """(doc_id, score, text_key): the calibrated chance that a document is toxic, for every row of ``docs``.
+
+    ``text_key`` is a hash of the text, which tells apart rows that share an id.
 
     ``labels`` holds ids with 1 for toxic and 0 for clean; rows with a missing
     id or label and rows outside the condition ``usable`` are never learned
@@ -156,29 +153,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: i
     """
     stages = Stages(docs.sparkSession, "toxicity")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    keyed = texts.select(F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("key"), "text")
+    by_class = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
     chosen = labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)) \
         .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("label")) \
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample)
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample) \
+        .withColumn("fold", (F.row_number().over(by_class) % FOLDS).cast("int"))  # each class spread evenly
     learned = stages.write(texts.join(F.broadcast(stages.write(chosen)), "doc_id"))
-    n_toxic, n = learned.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    sizes = {(r.label, r.fold): r["count"] for r in learned.groupBy("label", "fold").count().collect()}
+    n_toxic, n = sum(k for (label, _), k in sizes.items() if label), sum(sizes.values())
     if not 0 < n_toxic < n:
-        return texts.select("doc_id", F.lit(n_toxic / max(1, n)).alias("score"))
-
-    counts = learned.select("text", "label").mapInArrow(_unit_counts, "unit string, toxic long, total long") \
-        .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    odds = (F.col("toxic") / n_toxic) / ((F.col("total") - F.col("toxic") + 0.5) / (n - n_toxic))
-    common = F.col("toxic") >= max(2, RARE * n_toxic)
-    lexicon = {r.unit: (r.toxic, r.total - r.toxic) for r in counts.where(common & (odds > 4)).collect()}
-    fitted = (lexicon, n_toxic, n - n_toxic)
-
-    # trees learn from three quarters of the sample, calibration from the rest
-    rows = stages.write(_dense(learned.select("doc_id", "text", "label"), *fitted))
-    fold = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(4))
-    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=2, seed=seed) \
-        .fit(rows.where(fold > 0).select("features", F.col("label").cast("double")))
+        return keyed.select("key.doc_id", F.lit(n_toxic / max(1, n)).alias("score"), "key.text_key")
+
+    counts = stages.write(learned.select("text", "label", "fold").mapInArrow(_unit_counts, "unit string, label int, fold int, n long")
+                          .groupBy("unit", "label", "fold").agg(F.sum("n").alias("n")))
+    lexicons = [_lexicon(counts, sizes, fold) for fold in range(FOLDS + 1)]  # the last one leaves out nothing
+    rows = stages.write(_dense(learned.withColumnRenamed("doc_id", "key"), lexicons))
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=2, seed=seed)
+    examples = rows.select("features", F.col("label").cast("double"), "fold")
     chance = vector_to_array("probability")[1].alias("chance")
-    held = trees.transform(rows.where(fold == 0) if n >= 2000 else rows).select(chance, F.col("label").cast("double"))
-    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(held)
-    scored = trees.transform(_dense(texts.select("doc_id", "text", F.lit(None).cast("int").alias("label")), *fitted))
-    return calibration.transform(scored.select("doc_id", chance)) \
-        .select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    unseen = [trees.fit(examples.where(F.col("fold") != fold)).transform(examples.where(F.col("fold") == fold)).select(chance, "label")
+              for fold in range(FOLDS)]
+    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(reduce(DataFrame.unionAll, unseen))
+    new = keyed.select("key", F.lit(None).cast("int").alias("label"), F.lit(FOLDS).alias("fold"), "text")
+    scored = trees.fit(examples).transform(_dense(new, [{}] * FOLDS + lexicons[-1:]))
+    return calibration.transform(scored.select("key", chance)) \
+        .select("key.doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"), "key.text_key")

@@ -64,7 +64,7 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, leaf):
 
 def test_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e")], "doc_id long, text string")
-    got = sorted(map(tuple, nd.near_duplicates(docs).collect()), key=repr)
+    got = sorted(map(tuple, nd.near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept").collect()), key=repr)
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, None, True)]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 

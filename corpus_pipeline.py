@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import queries
 from tallyline.llm.boilerplate_lines import drop_boilerplate_lines
-from tallyline.llm.near_duplicates import near_duplicates
+from tallyline.llm.near_duplicates import drop_near_duplicates, text_key
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.source_mix import mix_sources
 from tallyline.llm.toxicity import score_toxicity
@@ -21,10 +21,11 @@ from tallyline.session import Stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity score below 0.7. Rows without an id stay."""
+    """Documents with a toxicity score below 0.7. Of rows that share an id, only those with a toxic text go."""
     scores = score_toxicity(docs, queries.table(spark, folder, "labels"), ~queries.held_out())
-    toxic = Stages(spark, "toxic").write(scores.where("score >= 0.7").select("doc_id").distinct())
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    toxic = Stages(spark, "toxic").write(scores.where("score >= 0.7").select(
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct())
+    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["__id"]) & (text_key(docs["text"]) == toxic["__key"]), "left_anti")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,15 +35,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and one row of each id. Rows without an id stay."""
-    stages = Stages(spark, "near-duplicate-ids")
-    ids = stages.write(near_duplicates(docs).groupBy("doc_id").agg(
-        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("doc_id is not null"))
-    dropped = stages.write(ids.where("not kept or rows > 1").select("doc_id"))
-    repeated = stages.write(ids.where("kept and rows > 1").select("doc_id"))
-    # the ids to drop grow with the documents, so they are never broadcast
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns).unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    """One document of each group of near copies. Unlike texts stay, also where they share an id."""
+    return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,12 +16,15 @@ rows (``sample``); every document is scored over its whole text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +32,6 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.near_duplicates import text_key
 from tallyline.session import Stages
 
 #: Common insults in English, German, French and Spanish.
@@ -52,7 +54,7 @@ FEATURES = ["insults", "insult_kinds", "near_you", "learned", "learned_kinds", "
             "disguised_insults"]
 #: Words in a smaller share of the toxic documents say too little to be in the lexicon.
 RARE = 0.015
-FOLDS = 3
+FOLDS = 4
 STEMS = range(3, 8)  # lengths of word beginnings in the learned lexicon
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+")
@@ -65,22 +67,35 @@ def _units(word: str):
             yield word[:n]
 
 
+_CELLS = [(label, fold) for label in (0, 1) for fold in range(FOLDS)]
+_COUNTS = [f"n_{label}_{fold}" for label, fold in _CELLS]
+
+
 def _unit_counts(batches):
-    """Labelled documents per unit and class, in each fold."""
+    """Labelled documents per unit, for each class and fold."""
+    counts: dict[str, list[int]] = {}
+
+    def flush():
+        columns = list(zip(*counts.values())) or [()] * len(_CELLS)
+        out = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["unit", *_COUNTS])
+        counts.clear()
+        return out
+
     for b in batches:
-        counts = Counter()
         for text, label, fold in zip(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist()):
-            counts.update((u, label, fold) for u in {u for w in set(_WORD.findall((text.as_py() or "").lower())) for u in _units(w)})
-        columns = [*(zip(*counts) if counts else [()] * 3), counts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int64()))],
-                                         ["unit", "label", "fold", "n"])
+            cell = label * FOLDS + fold
+            for unit in {u for w in set(_WORD.findall((text.as_py() or "").lower())) for u in _units(w)}:
+                counts.setdefault(unit, [0] * len(_CELLS))[cell] += 1
+            if len(counts) > 200_000:  # bounded memory; the counts are added up later
+                yield flush()
+    yield flush()
 
 
 def _featurizer(lexicon: dict[str, float]):
     """A function from a text to its features; the lexicon holds each unit's log odds."""
     class Weights(dict):
         def __missing__(self, word: str) -> float:
-            if len(self) > 300_000:
+            if len(self) > 100_000:
                 self.clear()
             self[word] = value = max((lexicon[u] for u in _units(word) if u in lexicon), default=0.0)
             return value
@@ -114,35 +129,73 @@ def _featurizer(lexicon: dict[str, float]):
 
 
 def _dense(rows: DataFrame, lexicons: list[dict]) -> DataFrame:
-    """(key, label, fold, features) of (key, label, fold, text) rows; ``fold`` says which lexicon."""
+    """The rows with ``features`` of their text; ``fold`` says which lexicon."""
+    at = {c: rows.columns.index(c) for c in ("text", "fold")}
+
     def run(batches):
         featurizers = [_featurizer(lexicon) for lexicon in lexicons]
         for b in batches:
-            values = [featurizers[fold](text.as_py()) for fold, text in zip(b.column(2).to_pylist(), b.column(3))]
+            values = [featurizers[fold](text.as_py()) for fold, text in zip(b.column(at["fold"]).to_pylist(), b.column(at["text"]))]
             columns = np.array(values, float).reshape(-1, len(FEATURES)).T
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], *map(pa.array, columns)], ["key", "label", "fold", *FEATURES])
+            yield pa.RecordBatch.from_arrays([*b.columns, *map(pa.array, columns)], [*b.schema.names, *FEATURES])
+
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema), *(f"{f} double" for f in FEATURES)])
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.mapInArrow(run, schema)).drop(*FEATURES)
+
+
+def _lexicons(learned: DataFrame, sizes: dict) -> list[dict[str, float]]:
+    """Log odds of units that are common and far more frequent in toxic rows: without each fold, then of all rows."""
+    totals = learned.select("text", "label", "fold").mapInArrow(_unit_counts, ", ".join(["unit string", *(f"{c} long" for c in _COUNTS)])) \
+        .groupBy("unit").agg(*(F.sum(c).alias(c) for c in _COUNTS))
+    chosen = [[[c for c in _CELLS if c[0] == y and c[1] != left_out] for y in (0, 1)] for left_out in range(FOLDS + 1)]
+    n = [[sum(sizes.get(c, 0) for c in cells) for cells in classes] for classes in chosen]
+    least = max(2, RARE * min(toxic for _, toxic in n))  # no lexicon has rarer units, so few rows reach the driver
+    found: list[dict[str, float]] = [{} for _ in chosen]
+    for unit, *counts in totals.where(sum(F.col(c) for c in _COUNTS[FOLDS:]) >= least).collect():
+        counts = dict(zip(_CELLS, counts))
+        for lexicon, classes, (n_clean, n_toxic) in zip(found, chosen, n):
+            clean, toxic = (sum(counts[c] for c in cells) for cells in classes)
+            odds = (toxic + 0.5) / (n_toxic + 1) / ((clean + 0.5) / (n_clean + 1))
+            if toxic >= max(2, RARE * n_toxic) and odds > 4:
+                lexicon[unit] = math.log(odds)
+    return found
+
+
+def _chances(rows: DataFrame, texts: DataFrame, labels: DataFrame, usable: Column, sample: int, id_col: str, label_col: str,
+             seed: int) -> DataFrame:
+    """(key, text, score) of the (key, text) ``rows``. Learns from ``texts`` (doc_id, text) with labels."""
+    stages = Stages(rows.sparkSession, "toxicity")
+    by_class = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    chosen = labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)) \
+        .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("label")) \
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample) \
+        .withColumn("fold", (F.row_number().over(by_class) % FOLDS).cast("int"))  # each class spread evenly
+    learned = stages.write(texts.join(F.broadcast(stages.write(chosen)), "doc_id"))
+    sizes = {(r.label, r.fold): r["count"] for r in learned.groupBy("label", "fold").count().collect()}
+    n_toxic, n = sum(k for (label, _), k in sizes.items() if label), sum(sizes.values())
+    if not 0 < n_toxic < n:
+        return rows.withColumn("score", F.lit(n_toxic / max(1, n)))
 
-    kind = rows.schema["key"].dataType.simpleString()
-    wide = rows.select("key", "label", "fold", "text").mapInArrow(
-        run, f"key {kind}, label int, fold int, " + ", ".join(f"{f} double" for f in FEATURES))
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(wide)
+    lexicons = _lexicons(learned, sizes)
+    examples = stages.write(_dense(learned.select("text", "label", "fold"), lexicons).select("features", F.col("label").cast("double"), "fold"))
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=2, seed=seed)
+    chance = vector_to_array("probability")[1].alias("chance")
 
+    def fit(left_out: int):
+        return trees.fit(examples.where(F.col("fold") != left_out))
 
-def _lexicon(counts: DataFrame, sizes: dict, left_out: int) -> dict[str, float]:
-    """Log odds of the units that are common and far more frequent in toxic rows, without one fold."""
-    n = [sum(k for (label, fold), k in sizes.items() if label == y and fold != left_out) for y in (0, 1)]
-    units = counts.where(F.col("fold") != left_out).groupBy("unit").agg(
-        *(F.coalesce(F.sum(F.when(F.col("label") == y, F.col("n"))), F.lit(0)).alias(c) for y, c in enumerate(("clean", "toxic"))))
-    odds = ((F.col("toxic") + 0.5) / (n[1] + 1)) / ((F.col("clean") + 0.5) / (n[0] + 1))
-    common = F.col("toxic") >= max(2, RARE * n[1])
-    return {r.unit: r.odds for r in units.where(common & (odds > 4)).select("unit", F.log(odds).alias("odds")).collect()}
+    with ThreadPool(FOLDS + 1) as pool:  # many short jobs each, so they run side by side
+        models = pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(FOLDS + 1))
+    unseen = [models[fold].transform(examples.where(F.col("fold") == fold)).select(chance, "label") for fold in range(FOLDS)]
+    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(reduce(DataFrame.unionAll, unseen))
+    scored = models[-1].transform(_dense(rows.withColumn("fold", F.lit(0)), lexicons[-1:]))
+    return calibration.transform(scored.select("key", "text", chance)) \
+        .select("key", "text", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 12_000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 7) -> DataFrame:
-    """(doc_id, score, text_key): the calibrated chance that a document is toxic, for every row of ``docs``.
-
-    ``text_key`` is a hash of the text, which tells apart rows that share an id.
+    """(doc_id, score): the calibrated chance that a document is toxic, for every row of ``docs``.
 
     ``labels`` holds ids with 1 for toxic and 0 for clean; rows with a missing
     id or label and rows outside the condition ``usable`` are never learned
@@ -153,29 +206,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: i
     """
     stages = Stages(docs.sparkSession, "toxicity")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    keyed = texts.select(F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("key"), "text")
-    by_class = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
-    chosen = labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)) \
-        .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(label_col).cast("int").alias("label")) \
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample) \
-        .withColumn("fold", (F.row_number().over(by_class) % FOLDS).cast("int"))  # each class spread evenly
-    learned = stages.write(texts.join(F.broadcast(stages.write(chosen)), "doc_id"))
-    sizes = {(r.label, r.fold): r["count"] for r in learned.groupBy("label", "fold").count().collect()}
-    n_toxic, n = sum(k for (label, _), k in sizes.items() if label), sum(sizes.values())
-    if not 0 < n_toxic < n:
-        return keyed.select("key.doc_id", F.lit(n_toxic / max(1, n)).alias("score"), "key.text_key")
+    rows = texts.select(F.col("doc_id").alias("key"), "text")
+    return _chances(rows, texts, labels, usable, sample, id_col, label_col, seed).select(F.col("key").alias("doc_id"), "score")
 
-    counts = stages.write(learned.select("text", "label", "fold").mapInArrow(_unit_counts, "unit string, label int, fold int, n long")
-                          .groupBy("unit", "label", "fold").agg(F.sum("n").alias("n")))
-    lexicons = [_lexicon(counts, sizes, fold) for fold in range(FOLDS + 1)]  # the last one leaves out nothing
-    rows = stages.write(_dense(learned.withColumnRenamed("doc_id", "key"), lexicons))
-    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, minInstancesPerNode=2, seed=seed)
-    examples = rows.select("features", F.col("label").cast("double"), "fold")
-    chance = vector_to_array("probability")[1].alias("chance")
-    unseen = [trees.fit(examples.where(F.col("fold") != fold)).transform(examples.where(F.col("fold") == fold)).select(chance, "label")
-              for fold in range(FOLDS)]
-    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(reduce(DataFrame.unionAll, unseen))
-    new = keyed.select("key", F.lit(None).cast("int").alias("label"), F.lit(FOLDS).alias("fold"), "text")
-    scored = trees.fit(examples).transform(_dense(new, [{}] * FOLDS + lexicons[-1:]))
-    return calibration.transform(scored.select("key", chance)) \
-        .select("key.doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"), "key.text_key")
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, usable: Column, limit: float = 0.7, sample: int = 12_000,
+               id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``; see ``score_toxicity``.
+
+    Each row goes or stays by its own text, also where rows share an id or have none.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col), F.lit(0).alias("__filled"))
+    rows = docs.select(others.alias("key"), F.col(text_col).cast("string").alias("text"))
+    clean = _chances(rows, texts, labels, usable, sample, id_col, label_col, seed).where(F.col("score") < limit)
+    return clean.select(*(F.col("text").alias(c) if c == text_col else F.col(f"key.`{c}`") for c in docs.columns))

@@ -13,19 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import queries
 from tallyline.llm.boilerplate_lines import drop_boilerplate_lines
-from tallyline.llm.near_duplicates import drop_near_duplicates, text_key
+from tallyline.llm.near_duplicates import drop_near_duplicates
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.source_mix import mix_sources
-from tallyline.llm.toxicity import score_toxicity
+from tallyline.llm.toxicity import drop_toxic
 from tallyline.session import Stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below 0.7. Of rows that share an id, only those with a toxic text go."""
-    scores = score_toxicity(docs, queries.table(spark, folder, "labels"), ~queries.held_out())
-    toxic = Stages(spark, "toxic").write(scores.where("score >= 0.7").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct())
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["__id"]) & (text_key(docs["text"]) == toxic["__key"]), "left_anti")
+    return drop_toxic(docs, queries.table(spark, folder, "labels"), ~queries.held_out(), limit=0.7)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,3 +45,19 @@ def number_rows(df: DataFrame, order_cols, name: str = "row_no", start: int = 1,
         lag = F.lag(previous_of).over(Window.partitionBy("_part").orderBy("_mid"))
         out = out.withColumn(previous_name or f"prev_{previous_of}", F.when(position == 0, F.col("_carried")).otherwise(lag))
     return out.drop("_mid", "_part", "_offset", "_carried")
+
+
+def running_totals(df: DataFrame, order_cols, value: str, before: str = "before", name: str = "position") -> DataFrame:
+    """Number rows from 1 in the given total order, and add the sum of ``value`` over all rows before each."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    rows = df.orderBy(*order_cols).checkpoint(eager=True).withColumn("_mid", F.monotonically_increasing_id()) \
+        .withColumn("_part", F.shiftright("_mid", _SHIFT))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = parts.select("_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_sum")))
+    within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(F.broadcast(offsets), "_part") \
+        .withColumn(before, F.col("_sum_before") + F.coalesce(F.sum(value).over(within), F.lit(0))) \
+        .withColumn(name, F.col("_n_before") + F.col("_mid") - F.shiftleft("_part", _SHIFT) + 1) \
+        .drop("_mid", "_part", "_n_before", "_sum_before")

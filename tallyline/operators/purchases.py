@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import AFTSurvivalRegression
+from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,3 +195,34 @@ def popularity_ranking_score(ratings: DataFrame, cutoff: str = "2025-01-01", k:
         (F.size("places") / F.col("relevant")).alias(f"recall_at_{k}"),
         (total(F.transform("places", lambda p, i: (i + 1) / p)) / most).alias("average_precision"),
         (total(F.transform("places", gain)) / total(F.transform(F.sequence(F.lit(1), most), gain))).alias(f"ndcg_at_{k}"))
+
+
+def frequency_drivers(members: DataFrame, baskets: DataFrame, follows: DataFrame) -> DataFrame:
+    """How age, newsletter and followers change the rate at which members buy: term, coefficient, std_error, rate_ratio.
+
+    A Poisson regression of the number of purchases since joining, with the years of membership as
+    exposure. Members count who joined before the last basket, are 13 to 110 years old and have a
+    readable profile that says whether they get the newsletter.
+    """
+    end = F.broadcast(baskets.agg(F.max("bought_at").alias("end")))
+    newsletter = F.to_json(F.expr("try_variant_get(try_parse_json(profile), '$.newsletter', 'variant')"))
+    known = members.crossJoin(end).where("joined_at < end and age between 13 and 110").withColumn("newsletter", newsletter) \
+        .where(F.col("newsletter").isin("true", "false"))
+    bought = baskets.select("member_id", "bought_at").join(known.select("member_id", "joined_at"), "member_id") \
+        .where("bought_at > joined_at").groupBy("member_id").agg(F.count(F.lit(1)).alias("purchases"))
+    followers = follows.where("src != dst").select("src", "dst").distinct().groupBy(F.col("dst").alias("member_id")).agg(
+        F.count(F.lit(1)).alias("followers"))
+    none = F.lit(0)
+    rows = known.join(bought, "member_id", "left").join(followers, "member_id", "left").select(
+        F.coalesce("purchases", none).cast("double").alias("purchases"),
+        F.log((F.unix_micros("end") - F.unix_micros("joined_at")) / (365.25 * DAY)).alias("exposure"),
+        F.col("age").cast("double"), (F.col("newsletter") == "true").cast("double").alias("newsletter"),
+        F.log1p(F.coalesce("followers", none)).alias("followers"))
+    terms = ["age", "newsletter", "followers"]
+    rows = Stages(members.sparkSession, "purchase-frequency").write(VectorAssembler(inputCols=terms, outputCol="features").transform(rows))
+    model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="purchases", offsetCol="exposure", tol=1e-12, maxIter=100).fit(rows)
+    values = [model.intercept, *model.coefficients]
+    *errors, of_intercept = model.summary.coefficientStandardErrors
+    return members.sparkSession.createDataFrame(
+        [(t, float(v), float(e)) for t, v, e in zip(["intercept", *terms], values, [of_intercept, *errors])],
+        "term string, coefficient double, std_error double").withColumn("rate_ratio", F.exp("coefficient"))

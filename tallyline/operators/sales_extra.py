@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.ordering import running_totals
 from tallyline.tables import MONTH_COLUMNS
 
 SALES_COLUMNS = ["product_id", "product_group_id", "year"] + MONTH_COLUMNS
@@ -89,3 +90,20 @@ def sql_report(spark: SparkSession, sales_view: str, targets_view: str, since: i
                + " + ".join(f"COALESCE(CAST(s.{c} AS BIGINT), 0)" for c in MONTH_COLUMNS) + " END")
     return spark.sql(SQL_REPORT.format(names=names, lenient=lenient, sales=sales_view,
                                        targets=targets_view, since=int(since)))
+
+
+def abc_classes(sales: DataFrame, a: int = 80, b: int = 95) -> DataFrame:
+    """Products by falling total with their class: A up to ``a`` percent of all purchases, B up to ``b``, then C.
+
+    A product's class follows from the share of the products before it, compared in whole numbers.
+    Exact copies of a row count once; amounts outside 1..100000 are skipped.
+    """
+    usable = [F.when(F.col(c).between(1, 100_000), F.col(c).cast("bigint")) for c in MONTH_COLUMNS]
+    row_total = sum((F.coalesce(c, F.lit(0)) for c in usable), F.lit(0).cast("bigint"))
+    totals = sales.distinct().groupBy("product_id").agg(F.sum(row_total).alias("total")).where("product_id is not null and total > 0")
+    ranked = running_totals(totals, [F.desc("total"), "product_id"], "total")
+    everything = ranked.agg(F.sum("total").alias("everything"))  # one row
+    before, whole = F.col("before") * 100, F.col("everything")
+    return ranked.crossJoin(F.broadcast(everything)).select(
+        "product_id", "position", "total", ((F.col("before") + F.col("total")) / whole).alias("cumulative_share"),
+        F.when(before < whole * a, "A").when(before < whole * b, "B").otherwise("C").alias("class"))

@@ -8,6 +8,7 @@ from tallyline import session as S
 from tallyline import tables
 from tallyline.functions.urls import page_of
 from tallyline.operators import ml, purchases, stats, vectors
+from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators import views as view_ops
 
 
@@ -115,3 +116,11 @@ def member_value_segments(spark, folder):
 
 def first_purchase_survival(spark, folder):
     return purchases.first_purchase_survival(_load(spark, folder, "members"), _load(spark, folder, "baskets"))
+
+
+def embedding_neighbours(spark, folder):
+    return nearest_neighbours(_load(spark, folder, "embeddings"), k=10)
+
+
+def purchase_frequency_drivers(spark, folder):
+    return purchases.frequency_drivers(*(_load(spark, folder, t) for t in ("members", "baskets", "follows")))

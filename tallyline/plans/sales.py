@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline import session as S
 from tallyline import tables
-from tallyline.operators import purchases, vectors
+from tallyline.operators import brands, purchases, vectors
 from tallyline.operators import sales as ops
 from tallyline.operators import sales_extra as extra
 from tallyline.sources import files, jdbc
@@ -245,3 +245,14 @@ def month_orthogonal_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_season_tree(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.season_tree(read_sales(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return extra.abc_classes(read_sales(spark, folder))
+
+
+def segment_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store lines and orders alike once, then report from the stored tables."""
+    lines, orders, customers, parts = (tables.load(spark, folder, t) for t in ("lineitem", "orders", "customer", "part"))
+    stored = brands.store_by_order(lines, orders, f"sales_{uuid.uuid4().hex[:10]}", buckets=16)
+    return brands.segment_brand_sales(*stored, customers, parts)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyline import session as S
 from tallyline import tables
-from tallyline.operators import joins, ordering, visits
+from tallyline.operators import joins, ordering, sketches, visits
 from tallyline.operators import views as ops
 from tallyline.sources import files
 
@@ -189,3 +189,11 @@ def session_exit_classifiers(spark, folder):
 
 def next_section_scorecard(spark, folder):
     return visits.section_scorecard(_views(spark, folder))
+
+
+def rolling_active_users(spark, folder):
+    """Daily, weekly and monthly active users from one stored sketch per day."""
+    S.use_utc(spark)
+    path = S.scratch_dir(spark, "daily-users")
+    sketches.store_daily_users(tables.load(spark, folder, "events"), path)
+    return sketches.rolling_users(spark, path, {"daily": 1, "weekly": 7, "monthly": 30})

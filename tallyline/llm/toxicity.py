@@ -184,7 +184,7 @@ def _chances(rows: DataFrame, texts: DataFrame, labels: DataFrame, usable: Colum
     def fit(left_out: int):
         return trees.fit(examples.where(F.col("fold") != left_out))
 
-    with ThreadPool(FOLDS + 1) as pool:  # many short jobs each, so they run side by side
+    with ThreadPool(2) as pool:  # many short jobs each, so two run side by side
         models = pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(FOLDS + 1))
     unseen = [models[fold].transform(examples.where(F.col("fold") == fold)).select(chance, "label") for fold in range(FOLDS)]
     calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(reduce(DataFrame.unionAll, unseen))

@@ -7,9 +7,12 @@ Training and scoring run on Spark; only model parameters and small summaries
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, LDA
+from pyspark.ml.clustering import KMeans, LDA, PowerIterationClustering
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (CountVectorizer, HashingTF, MinHashLSH, PCA, SQLTransformer, StandardScaler,
                                 VectorAssembler, Word2Vec)
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.operators.ordering import number_rows
 from tallyline.operators.text import lower_tokens
 from tallyline.session import checkpoint_dir
 
@@ -392,12 +396,20 @@ def rating_regression(ratings: DataFrame, cutoff: str = "2025-01-01", rank: int
     """
     train, test = split_by_time(ratings, cutoff)
     mu = train.agg(F.avg("rating")).first()[0]
-    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="_resid", rank=rank, regParam=reg, maxIter=10,
-                seed=SEED, coldStartStrategy="nan").fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)))
+    users, movies = _numbered(train, "user_id"), _numbered(train, "movie_id")
+    model = ALS(userCol="user_no", itemCol="movie_no", ratingCol="_resid", rank=rank, regParam=reg, maxIter=10, seed=SEED,
+                coldStartStrategy="nan").fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)).join(users, "user_id").join(movies, "movie_id"))
+    known = test.join(users, "user_id", "left").join(movies, "movie_id", "left").fillna(-1, ["user_no", "movie_no"])
     term = F.when(~F.isnan("prediction"), F.col("prediction")).otherwise(F.lit(0.0))
     pred = F.least(F.greatest(F.lit(mu) + term, F.lit(0.5)), F.lit(5.0))
-    return model.transform(test).select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
-                                        pred.alias("prediction"))
+    return model.transform(known).select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
+                                         pred.alias("prediction"))
+
+
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct ids of a column with consecutive numbers: factor models take no ids above 32 bits."""
+    name = column.replace("_id", "_no")
+    return number_rows(rows.select(column).distinct(), [column], name, start=0).withColumn(name, F.col(name).cast("int"))
 
 
 def bias_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame:
@@ -411,41 +423,84 @@ def bias_regression(ratings: DataFrame, cutoff: str = "2025-01-01") -> DataFrame
                          F.least(F.greatest("prediction", F.lit(0.5)), F.lit(5.0)).alias("prediction"))
 
 
-def recommend(ratings: DataFrame, k: int = 10, light_limit: int = 50) -> DataFrame:
+def recommend(ratings: DataFrame, k: int = 10) -> DataFrame:
     """ALS on explicit ratings (each user's latest rating held out when they have three or more);
     the k best movies each user has not rated in training.
 
     The factors model the deviation from the training mean, so strong
     regularisation pulls scores toward the mean rather than toward zero.
 
-    Users with few training ratings take the top (k + limit) candidates in one
-    blocked pass; heavier users get a candidate list long enough to survive
-    removing everything they rated, so no user is short of k movies.
+    Users are banded by the number of their ratings, to the next power of two.
+    A band's candidate lists are long enough to survive removing everything its
+    users rated, so no user is short of k movies and no list is much longer
+    than its user's history.
     """
     v = valid_ratings(ratings)
-    w = Window.partitionBy("user_id")
-    latest = F.max_by(F.struct("rated_at", "movie_id"), F.struct("rated_at", "movie_id")).over(w)
-    marked = v.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_last", latest["movie_id"])
-    train = marked.where((F.col("_n") < 3) | (F.col("movie_id") != F.col("_last"))).select("user_id", "movie_id", "rating")
+    per_user = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.max_by("movie_id", F.struct("rated_at", "movie_id")).alias("_last"))
+    train = v.join(per_user, "user_id").where((F.col("_n") < 3) | (F.col("movie_id") != F.col("_last"))).select("user_id", "movie_id", "rating")
     mu = train.agg(F.avg("rating")).first()[0]
-    als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="_resid", rank=8, regParam=0.5, maxIter=10,
+    users, movies = _numbered(train, "user_id"), _numbered(train, "movie_id")
+    als = ALS(userCol="user_no", itemCol="movie_no", ratingCol="_resid", rank=8, regParam=0.5, maxIter=10,
               seed=SEED, coldStartStrategy="drop")
-    model = als.fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)))
-    counts = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    light = counts.where(F.col("_rated") <= light_limit)
-    heavy = counts.where(F.col("_rated") > light_limit)
-    recs = model.recommendForUserSubset(light.select("user_id"), k + light_limit)
-    heavy_max = heavy.agg(F.max("_rated")).first()[0]
-    if heavy_max:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_max)))
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("_p", "_r")).select(
-        "user_id", F.col("_r.movie_id").alias("movie_id"), (F.lit(mu) + F.col("_r.rating")).cast("double").alias("score"), "_p")
-    unrated = flat.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    model = als.fit(train.withColumn("_resid", F.col("rating") - F.lit(mu)).join(users, "user_id").join(movies, "movie_id"))
+    band = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    banded = train.groupBy("user_id").agg(band.alias("band")).join(users, "user_id")
+    bands = [r["band"] for r in banded.select("band").distinct().orderBy("band").collect()]
+    lists = [model.recommendForUserSubset(banded.where(F.col("band") == b), k + 2 ** b) for b in bands]
+    if not lists:
+        return ratings.sparkSession.createDataFrame([], "user_id long, position int, movie_id long, score double")
+    flat = reduce(DataFrame.unionByName, lists).select("user_no", F.explode("recommendations").alias("_r")).select(
+        "user_no", F.col("_r.movie_no").alias("movie_no"), (F.lit(mu) + F.col("_r.rating")).cast("double").alias("score"))
+    named = flat.join(users, "user_no").join(movies, "movie_no")
+    unrated = named.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     pos = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id")))
     return unrated.withColumn("position", pos.cast("int")).where(F.col("position") <= k).select(
         F.col("user_id").cast("bigint"), "position", F.col("movie_id").cast("bigint"), "score")
 
 
+SIMILAR_MOVIES_SQL = """
+WITH r AS (
+  SELECT user_id, movie_id, max_by(rating, (rated_at, rating)) AS rating FROM ratings
+  WHERE rating BETWEEN 0.5 AND 5.0 GROUP BY user_id, movie_id),
+m AS (SELECT movie_id, sqrt(sum(rating * rating)) AS size FROM r GROUP BY movie_id HAVING count(*) >= 5)
+SELECT a.movie_id AS movie_i, b.movie_id AS movie_j, sum(a.rating * b.rating) / max(x.size * y.size) AS similarity
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+JOIN m x ON x.movie_id = a.movie_id JOIN m y ON y.movie_id = b.movie_id
+GROUP BY a.movie_id, b.movie_id
+"""
+
+
+def similar_movies(ratings: DataFrame, threshold: float = 0.1, least_raters: int = 5, quality: float = 150.0) -> DataFrame:
+    """Pairs of movies with a cosine of their ratings of about ``threshold`` or more: movie_i, movie_j, similarity.
+
+    A rating takes part with a chance that falls with the size of its movie's column, and counts for more
+    in return. So popular movies, which make most of a heavy rater's pairs, are thinned out, while the
+    estimate stays right on average; its relative error at the threshold is about 1 / sqrt(quality). A
+    threshold of 0 uses every rating and is exact.
+    """
+    latest = valid_ratings(ratings)
+    sizes = latest.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("size"), F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") >= least_raters).drop("n")
+    enough = math.sqrt(quality / threshold) * 5 if threshold else math.inf  # 5: the largest rating
+    chance = F.least(F.lit(1.0), F.lit(enough) / F.col("size"))
+    draw = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(1 << 30)) / float(1 << 30)
+    kept = latest.join(sizes, "movie_id").where(draw < chance).select(
+        "user_id", "movie_id", (F.col("rating") / F.col("size") / chance).alias("share"))
+    one, other = (kept.select("user_id", F.col("movie_id").alias(f"movie_{c}"), F.col("share").alias(f"share_{c}")) for c in "ij")
+    return one.join(other, "user_id").where("movie_i < movie_j").groupBy("movie_i", "movie_j").agg(
+        F.sum(F.col("share_i") * F.col("share_j")).alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def audience_groups(pairs: DataFrame, k: int = 8, rounds: int = 20) -> DataFrame:
+    """Movies grouped by power iteration over the graph of similar pairs: movie_id, audience_group.
+
+    Movies without a similar one are in no group.
+    """
+    edges = pairs.select(F.col("movie_i").alias("src"), F.col("movie_j").alias("dst"), F.col("similarity").alias("weight"))
+    clusters = PowerIterationClustering(k=k, maxIter=rounds, initMode="degree", weightCol="weight").assignClusters(edges)
+    return clusters.select(F.col("id").alias("movie_id"), F.col("cluster").alias("audience_group"))
+
+
 def co_rating_product(ratings: DataFrame) -> DataFrame:
     """Entries of R^T R for the user-by-movie rating matrix (both orders and the diagonal), with the
     number of users behind each entry; a join on the user index and a sum."""

@@ -124,3 +124,12 @@ def embedding_neighbours(spark, folder):
 
 def purchase_frequency_drivers(spark, folder):
     return purchases.frequency_drivers(*(_load(spark, folder, t) for t in ("members", "baskets", "follows")))
+
+
+def similar_movies(spark, folder):
+    return ml.similar_movies(_load(spark, folder, "ratings"))
+
+
+def movie_audience_groups(spark, folder):
+    """Movies with their group, from the graph of movies that the same members rate."""
+    return ml.audience_groups(ml.similar_movies(_load(spark, folder, "ratings")))

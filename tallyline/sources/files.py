@@ -7,6 +7,8 @@ is inferred by scanning data.
 
 from __future__ import annotations
 
+import re
+
 import fnmatch
 import time
 
@@ -25,8 +27,13 @@ def write_csv(df: DataFrame, path: str, header: bool = False, overwrite: bool =
     """Write delimited text; an existing target is an error unless ``overwrite``.
 
     Fields holding the separator, quotes or line breaks are quoted; leading and
-    trailing white space is kept.
+    trailing white space is kept. A text that looks like ``null_value`` gets a
+    backslash more, which ``read_csv`` takes away again.
     """
+    if null_value is not None:
+        marked = F.lit(r"^\\*" + re.escape(null_value) + "$")
+        df = df.select(*(F.when(F.regexp_like(f.name, marked), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else f.name for f in df.schema))
     writer = (df.write.mode("overwrite" if overwrite else "errorifexists").option("header", header)
               .option("sep", sep).option("escapeQuotes", escape_quotes).option("quoteAll", quote_all)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -61,6 +68,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     reader.csv(path).write.parquet(staged)
     raw = spark.read.parquet(staged)
     good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    if null_value is not None:
+        marked = F.lit(r"^\\+" + re.escape(null_value) + "$")
+        good = good.select(*(F.when(F.regexp_like(f.name, marked), F.expr(f"substr(`{f.name}`, 2)")).otherwise(F.col(f.name)).alias(f.name)
+                             if isinstance(f.dataType, T.StringType) else f.name for f in good.schema))
     bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
     return good, bad
 

@@ -88,7 +88,7 @@ def word_encoder(tokenizer_file: str):
     chunks = Chunks()
 
     def encode(text: str | None) -> bytes:
-        if len(chunks) > 600_000:  # bounded memory; common words come back at once
+        if len(chunks) > 200_000:  # bounded memory; common words come back at once
             chunks.clear()
             words.clear()
         return b"".join(map(chunks.__getitem__, (text or "").encode("utf-8", "surrogatepass").split()))
@@ -178,8 +178,8 @@ def _pack(pieces_of, capacity: int, id_type: pa.DataType, hand_on: bool):
             return [(doc, piece, start, len(ids) // 4, ids, None, None) for doc, piece, start, ids in pieces]
 
         def out(rows):
-            for at in range(0, len(rows), 2000):
-                cols = zip(*rows[at:at + 2000])
+            for at in range(0, len(rows), 500):
+                cols = zip(*rows[at:at + 500])
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds)], _NAMES)
 
         buffer = []
@@ -220,5 +220,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     tasks = -(-waiting.count() // HANDED_ON) or 1
     spread = F.xxhash64("piece", "start", "ids")  # the same pieces in every run, whatever the partitions
     again = waiting.repartition(tasks, spread).mapInArrow(
-        _pack(lambda batches: (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), capacity, arrow, False), schema)
+        _pack(lambda batches: (tuple(v.as_py() for v in row) for b in batches for row in zip(*b.columns)), capacity, arrow, False), schema)
     return packed.where("sequence_id is not null").unionByName(again)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyline import session as S
 from tallyline import tables
 from tallyline.functions.urls import page_of
-from tallyline.operators import ml, purchases, stats, vectors
+from tallyline.operators import completion, ml, purchases, stats, themes, vectors
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators import views as view_ops
 
@@ -57,6 +57,14 @@ def basket_itemsets_rules(spark, folder):
     return ml.itemsets_and_rules(_load(spark, folder, "baskets"))
 
 
+def basket_completion(spark, folder):
+    return completion.completion_test(_load(spark, folder, "baskets"))
+
+
+def post_theme_axes(spark, folder):
+    return themes.theme_axes(_load(spark, folder, "posts"))
+
+
 def session_page_sequences(spark, folder):
     """Sessions as in the session query (first-received copies, 10 s gap), pages in time order."""
     s = view_ops.sessionize(_load(spark, folder, "page_views"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline import session as S
 from tallyline import tables
-from tallyline.operators import brands, purchases, vectors
+from tallyline.operators import brands, forecasts, purchases, vectors
 from tallyline.operators import sales as ops
 from tallyline.operators import sales_extra as extra
 from tallyline.sources import files, jdbc
@@ -247,6 +247,11 @@ def product_season_tree(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.season_tree(read_sales(spark, folder))
 
 
+def group_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's purchases per group and month, learned from the years before 2021."""
+    return forecasts.group_forecast(read_sales(spark, folder), year=2021)
+
+
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return extra.abc_classes(read_sales(spark, folder))
 

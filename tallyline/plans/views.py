@@ -191,6 +191,10 @@ def next_section_scorecard(spark, folder):
     return visits.section_scorecard(_views(spark, folder))
 
 
+def visit_outcome_forecast(spark, folder):
+    return visits.outcome_forecast(_views(spark, folder))
+
+
 def rolling_active_users(spark, folder):
     """Daily, weekly and monthly active users from one stored sketch per day."""
     S.use_utc(spark)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -100,6 +101,25 @@ def test_basket_pairs_recall(spark, sf):
     assert got <= want and len(got) >= 0.9 * len(want)
 
 
+def test_only_similar_item_sets_meet():
+    rng = random.Random(3)
+    sets = [sorted(rng.sample(range(14), rng.randrange(5, 13))) for _ in range(300)]
+    keys = [{(n, m, tuple(c)) for n, m, c in ml._signatures(s, 0.8)} for s in sets]
+    for (a, ka), (b, kb) in itertools.combinations(zip(sets, keys), 2):
+        similar = 10 * len({*a} & {*b}) >= 8 * len({*a} | {*b})
+        n, m = sorted((len(a), len(b)))
+        met = any(k[:2] == (n, m) for k in ka & kb)
+        assert met or a == b or not similar
+        if m < 10:  # short sets never meet in vain
+            assert similar or not met
+
+
+def test_equal_baskets_are_all_paired(spark):
+    rows = [(i, None, None, ["a", "b", "c", "d", "e"] + ["f"] * (i % 2)) for i in range(1, 7)]
+    got = {(r.basket_a, r.basket_b): r.distance for r in ml.similar_baskets(spark.createDataFrame(rows, tables.BASKETS)).collect()}
+    assert got == {(a, b): 0.0 if (b - a) % 2 == 0 else 1 - 5 / 6 for a, b in itertools.combinations(range(1, 7), 2)}
+
+
 def test_itemsets_against_brute_force(spark, sf):
     out = ml.itemsets_and_rules(tables.load(spark, sf, "baskets"))
     sets = {tuple(r.items): r.freq for r in out.where("kind = 'itemset'").collect()}

@@ -56,6 +56,16 @@ def test_basket_completion_equals_plain_version(spark):
         assert hit == (item in suggestions)
 
 
+def test_suggestions_do_not_depend_on_how_the_catalogue_is_divided(spark):
+    rng = random.Random(6)
+    learned = [sorted({f"item {int(rng.random() ** 2 * 15)}" for _ in range(4)}) for _ in range(60)]
+    asked = [[f"item {i}", f"item {j}"] for i in range(6) for j in range(i + 1, 16)]
+    frame = lambda rows, name: spark.createDataFrame([(r,) for r in rows], f"{name} array<string>")
+    found = completion.suggest_items(frame(asked, "rest"), frame(learned, "items"), block=30, part=40).collect()
+    assert len(found) == len(asked)
+    assert all(r.suggestions == plain_suggestions(r.rest, learned) for r in found)
+
+
 def test_basket_completion_without_past_baskets(spark):
     only = spark.createDataFrame([(5, None, START, ["a", "b"])], tables.BASKETS)
     assert [(r.suggestions, r.hit) for r in completion.completion_test(only).collect()] == [([], False)] * 2

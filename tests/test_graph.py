@@ -2,6 +2,7 @@
 
 import heapq
 import os
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -62,6 +63,28 @@ def test_transitive_closure_small(spark):
     assert got == want
 
 
+def test_transitive_closure_through_a_large_cycle(spark, monkeypatch):
+    rng = random.Random(8)
+    pairs = {(rng.randrange(150), rng.randrange(150)) for _ in range(330)} | {(i, i + 1) for i in range(200, 215)}
+    out = defaultdict(set)
+    for a, b in pairs:
+        out[a].add(b)
+    want = set()
+    for a in out:
+        reached, todo = set(), [a]
+        while todo:
+            fresh = out.get(todo.pop(), set()) - reached
+            reached |= fresh
+            todo += fresh
+        want |= {(a, b) for b in reached}
+    extended = []
+    plain = graph._extended_paths
+    monkeypatch.setattr(graph, "_extended_paths", lambda e: extended.append(e.count()) or plain(e))
+    got = [(r.src, r.dst) for r in graph.transitive_closure(spark.createDataFrame(sorted(pairs), "src long, dst long")).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert extended[0] < len(pairs) / 2  # the large cycle is gone
+
+
 def test_components_against_union_find(follows, members, follows_pd, members_pd):
     parent = {v: v for v in vertex_set(members_pd, follows_pd)}
 

@@ -21,10 +21,10 @@ FROM t GROUP BY segment, brand
 
 
 def store_by_order(lines: DataFrame, orders: DataFrame, prefix: str, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Save lines and orders as tables bucketed and sorted alike by order key; returns both read back."""
+    """Save lines and orders as tables bucketed and sorted alike by order key, one file a bucket; returns both read back."""
     lines = lines.select("l_orderkey", "l_partkey", *(F.col(c).cast("double").alias(c) for c in ("l_quantity", "l_extendedprice", "l_discount")))
-    return (save_bucketed(lines, f"{prefix}_lines", buckets, ["l_orderkey"], ["l_orderkey"]),
-            save_bucketed(orders.select("o_orderkey", "o_custkey"), f"{prefix}_orders", buckets, ["o_orderkey"], ["o_orderkey"]))
+    return (save_bucketed(lines.repartition(buckets, "l_orderkey"), f"{prefix}_lines", buckets, ["l_orderkey"], ["l_orderkey"]),
+            save_bucketed(orders.select("o_orderkey", "o_custkey").repartition(buckets, "o_orderkey"), f"{prefix}_orders", buckets, ["o_orderkey"], ["o_orderkey"]))
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -259,5 +259,6 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 def segment_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store lines and orders alike once, then report from the stored tables."""
     lines, orders, customers, parts = (tables.load(spark, folder, t) for t in ("lineitem", "orders", "customer", "part"))
-    stored = brands.store_by_order(lines, orders, f"sales_{uuid.uuid4().hex[:10]}", buckets=16)
+    buckets = max(16, tables.stored_bytes(spark, folder, "lineitem") // (32 << 20))
+    stored = brands.store_by_order(lines, orders, f"sales_{uuid.uuid4().hex[:10]}", buckets)
     return brands.segment_brand_sales(*stored, customers, parts)

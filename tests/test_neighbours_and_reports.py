@@ -130,3 +130,11 @@ def test_brand_sales_from_tables_stored_alike(spark, data_dir, duck):
     want = duck.execute(brands.BRAND_SALES_SQL.replace("JOIN orders", "JOIN (FROM orders WHERE o_orderkey % 7 != 0)")).fetchall()
     digits = lambda rows: sorted((tuple(f"{v:.9e}" if isinstance(v, float) else v for v in r) for r in rows), key=repr)
     assert digits(got.collect()) == digits(want)
+
+
+def test_each_bucket_of_stored_lines_is_one_file(spark):
+    lines = spark.range(0, 400, numPartitions=8).selectExpr(
+        "id div 2 as l_orderkey", "id as l_partkey", "1.0 as l_quantity", "2.0 as l_extendedprice", "0.0 as l_discount")
+    orders = spark.range(0, 200, numPartitions=8).selectExpr("id as o_orderkey", "id as o_custkey")
+    stored = brands.store_by_order(lines, orders, "test_bucket_files", buckets=4)
+    assert [len(t.inputFiles()) for t in stored] == [4, 4]

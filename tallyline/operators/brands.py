@@ -14,7 +14,7 @@ WITH t AS (
   FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
   LEFT JOIN part ON l_partkey = p_partkey)
 SELECT segment, brand, count(*) AS lines, count(DISTINCT l_orderkey) AS orders, count(DISTINCT o_custkey) AS customers,
-       sum(quantity) AS quantity, sum(revenue) AS revenue,
+       sum(quantity) AS quantity, round(sum(revenue), 6) AS revenue,
        sum(revenue) / sum(sum(revenue)) OVER (PARTITION BY segment) AS revenue_share
 FROM t GROUP BY segment, brand
 """
@@ -35,6 +35,7 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def segment_brand_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, parts: DataFrame) -> DataFrame:
     """Lines, orders, customers, quantity, revenue and share of revenue per market segment and brand.
 
+    Revenue is rounded to millionths, so that it does not depend on the order in which lines are added.
     Every line counts; segment or brand is null where a row on the way is missing. Orders, customers and
     parts must have unique keys.
     """
@@ -43,5 +44,5 @@ def segment_brand_sales(lines: DataFrame, orders: DataFrame, customers: DataFram
         .join(parts.select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("brand")), "l_partkey", "left")
     sales = rows.groupBy("segment", "brand").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("l_orderkey").alias("orders"), F.countDistinct("o_custkey").alias("customers"),
-        F.sum("l_quantity").alias("quantity"), F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"))
+        F.sum("l_quantity").alias("quantity"), F.round(F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))), 6).alias("revenue"))
     return sales.withColumn("revenue_share", F.col("revenue") / F.sum("revenue").over(Window.partitionBy("segment")))

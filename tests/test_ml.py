@@ -182,3 +182,15 @@ def test_recommendations_exclude_rated(spark, sf):
     seen = set(zip(*[ml.valid_ratings(ratings).toPandas()[c] for c in ("user_id", "movie_id")]))
     overlap = sum((u, m) in seen for u, m in zip(out.user_id, out.movie_id))
     assert overlap <= out.user_id.nunique()
+
+
+def test_co_ratings_are_summed_in_one_order_and_returned_in_both(spark):
+    import datetime as dt
+
+    from tallyline.operators import ml
+
+    at = dt.datetime(2026, 3, 2)
+    ratings = spark.createDataFrame([(1, 10, 2.0, at), (1, 20, 3.0, at), (2, 20, 1.0, at)], "user_id long, movie_id long, rating double, rated_at timestamp")
+    found = ml.co_rating_product(ratings)
+    assert sorted(map(tuple, found.collect())) == [(10, 10, 4.0, 1), (10, 20, 6.0, 1), (20, 10, 6.0, 1), (20, 20, 10.0, 2)]
+    assert "<= movie_" in found._jdf.queryExecution().optimizedPlan().toString()

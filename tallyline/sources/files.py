@@ -216,13 +216,15 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_
 
     Rows are clustered by the partition columns first, so each value is
     written by a bounded number of tasks (``max_files_per_partition``), and
-    sorted within files when asked. With ``replace_touched_only`` an
-    overwrite replaces only the partitions present in ``df``.
+    sorted within files when asked. The parts of one value go to different
+    tasks, so a task sorts only about one part. With ``replace_touched_only``
+    an overwrite replaces only the partitions present in ``df``.
     """
     out = df
     if max_files_per_partition:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files_per_partition))
-        out = out.repartition(*[F.col(c) for c in partition_cols], salt)
+        tasks = max(max_files_per_partition, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        part = F.pmod(F.xxhash64(*df.columns), F.lit(max_files_per_partition))
+        out = out.repartitionById(tasks, F.pmod(F.pmod(F.xxhash64(*partition_cols), F.lit(tasks)) + part, F.lit(tasks)).cast("int"))
     if sort_within:
         out = out.sortWithinPartitions(*partition_cols, *sort_within)
     writer = out.write.mode(mode).partitionBy(*partition_cols)

@@ -136,3 +136,12 @@ def test_binary_files_include_empty_ones(spark):
             fh.write(data)
     got = {r.path.rsplit("/", 1)[-1]: (r.length, bytes(r.content)) for r in files.read_binary_files(spark, folder, "*.txt").collect()}
     assert got == {"1.txt": (6, "héllo".encode("utf-8")), "2.txt": (0, b"")}
+
+
+def test_rows_of_one_partition_value_are_spread_over_all_its_files(spark, tmp_path):
+    from tallyline.sources import files
+
+    path = tmp_path / "by-day"
+    files.write_partitioned(spark.range(1000).selectExpr("id", "1 AS day"), str(path), ["day"], sort_within=["id"], max_files_per_partition=4)
+    assert len(list(path.glob("day=1/*.parquet"))) == 4
+    assert spark.read.parquet(str(path)).count() == 1000

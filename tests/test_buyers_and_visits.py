@@ -197,3 +197,10 @@ def test_soft_segments(spark, data_dir):
     assert np.log(mixed.sum(1)).mean() > np.log(density(np.ones(len(x)))).mean()
     assert np.abs(mixed / mixed.sum(1, keepdims=True) - given).mean() <= 0.05
     assert (rows.segment == given.argmax(1)).all()
+
+
+def test_training_rows_are_divided_by_their_number(spark):
+    from tallyline.operators import visits
+
+    rows = spark.range(1000).withColumnRenamed("id", "view_id")
+    assert visits.for_training(rows, most=100).rdd.getNumPartitions() == 11

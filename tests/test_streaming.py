@@ -72,3 +72,13 @@ def test_window_counts_equal_batch(spark):
     want = spark.createDataFrame(rows, tables.PAGE_VIEWS).groupBy(F.window("ts", "1 minute").alias("w"), "url").count()
     assert sorted((r.window_start, r.views) for r in got.collect()) == \
         sorted((r.w.start, r["count"]) for r in want.collect())
+
+
+def test_sliding_windows_are_put_together_from_single_steps(spark, tmp_path):
+    """The stream stores a view once, however many windows it lies in."""
+    (tmp_path / "source").mkdir()
+    source, work = arrive(spark, [view(1, 100)], tables.PAGE_VIEWS, str(tmp_path / "source"), "v"), str(tmp_path / "work")
+    found = {"windows": jobs.window_counts(spark, source, work, "10 seconds", "2 seconds"),
+             "zip-errors": jobs.zip_error_windows(spark, source, work), "active-users": jobs.active_users(spark, source, work)}
+    assert {name: df.count() for name, df in found.items()} == {"windows": 5, "zip-errors": 15, "active-users": 8}
+    assert {name: spark.read.parquet(f"{work}/{name}/out").count() for name in found} == dict.fromkeys(found, 1)

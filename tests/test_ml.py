@@ -194,3 +194,21 @@ def test_co_ratings_are_summed_in_one_order_and_returned_in_both(spark):
     found = ml.co_rating_product(ratings)
     assert sorted(map(tuple, found.collect())) == [(10, 10, 4.0, 1), (10, 20, 6.0, 1), (20, 10, 6.0, 1), (20, 20, 10.0, 2)]
     assert "<= movie_" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clusters_that_need_many_rounds_are_trained_once(spark, monkeypatch):
+    rounds = []
+
+    class Watched(ml.KMeans):
+        def fit(self, *args):
+            model = super().fit(*args)
+            rounds.append(model.summary.numIter)
+            return model
+
+    monkeypatch.setattr(ml, "KMeans", Watched)
+    line = spark.range(20_000).selectExpr("id AS vec_id", "id % 20 AS label", "array(id / 20000D) AS embedding")
+    got = ml.cluster_embeddings(line).selectExpr("vec_id / 20000D AS x", "cluster", "centre[0] AS c").toPandas()
+    assert len(rounds) == 1 and rounds[0] > 200
+    assert (got.groupby("cluster").x.mean() - got.groupby("cluster").c.first()).abs().max() < 1e-9
+    centres = got.groupby("cluster").c.first().to_numpy()
+    assert (abs(got.x.to_numpy()[:, None] - centres).min(axis=1) >= abs(got.x - got.c) - 1e-9).all()

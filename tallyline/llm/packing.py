@@ -15,10 +15,13 @@ fill the widened gap more tightly, if there are such two.
 from __future__ import annotations
 
 import json
+import re
+import struct
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +34,19 @@ BUFFER = 4096
 LOOSE = 0.002
 #: Pieces that a task packs of those that others handed on, about.
 HANDED_ON = 16384
+#: Bytes of texts that are encoded together, about; a longer text is encoded alone.
+TOGETHER = 16 << 20
 _SCHEMA = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 def word_encoder(tokenizer_file: str):
-    """A function from a text to its token ids as little-endian unsigned 32-bit bytes.
+    """A function from an Arrow array of texts to their token ids, each as little-endian unsigned 32-bit bytes.
 
     For byte-level BPE files that lower-case, drop white space and merge within
-    words only: each distinct word is merged once and then looked up. Words with
-    unusual characters or special tokens take the tokenizer's whole path. The ids
-    equal those of encoding the whole text without added special tokens.
+    words only: each distinct word of an array is merged once, unless the array
+    before had it too. Words with unusual characters or special tokens take the
+    tokenizer's whole path. The ids equal those of encoding the whole text
+    without added special tokens.
     """
     import unicodedata
 
@@ -56,42 +62,47 @@ def word_encoder(tokenizer_file: str):
         raise ValueError(f"{tokenizer_file} doesn't split into words the way this encoder needs")
     split = regex.compile(steps[0]["pattern"]["Regex"])
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    unusual = re.compile("|".join(map(re.escape, ["Σ", "İ", *special]))).search
     # byte-level BPE writes each byte as a printable character: itself, or the next free one from 256
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
     as_char = {b: 256 + i for i, b in enumerate(others)}
     merge = tokenizer.model.tokenize
     words: dict[str, bytes] = {}
+    chunks: dict[str, bytes] = {}
 
     def packed(ids) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
-    class Chunks(dict):
-        """Ids by run of characters between ASCII white space."""
-
-        def __missing__(self, raw: bytes) -> bytes:
-            text = raw.decode("utf-8", "surrogatepass")
-            plain = text.isprintable() and unicodedata.is_normalized("NFC", text) and "Σ" not in text and "İ" not in text
-            if not plain or any(s in text for s in special):
-                ids = packed(tokenizer.encode(text, add_special_tokens=False).ids)
-            else:
-                text = text.lower()
-                parts = []
-                for w in (text,) if text.isalpha() else split.findall(text):
-                    if w not in words:
-                        words[w] = packed([t.id for t in merge(w.encode().decode("latin-1").translate(as_char))])
-                    parts.append(words[w])
-                ids = b"".join(parts)
-            self[raw] = ids
-            return ids
-
-    chunks = Chunks()
-
-    def encode(text: str | None) -> bytes:
-        if len(chunks) > 200_000:  # bounded memory; common words come back at once
-            chunks.clear()
-            words.clear()
-        return b"".join(map(chunks.__getitem__, (text or "").encode("utf-8", "surrogatepass").split()))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_word(word: str) -> bytes:
+        return packed([t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(as_char))])
+
+    def parts_of(chunk: str) -> list[str] | None:
+        """The words in a run of characters between ASCII white space; None if it needs the whole path."""
+        if not chunk.isprintable() or not unicodedata.is_normalized("NFC", chunk) or unusual(chunk):
+            return None
+        chunk = chunk.lower()
+        return [chunk] if chunk.isalpha() else split.findall(chunk)
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        nonlocal words, chunks
+        runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = runs.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # step by step for all new ones: much faster than one after the other
+        known = [chunks.get(c) for c in distinct]
+        fresh = [c for c, ids in zip(distinct, known) if ids is None]
+        parts = [parts_of(c) for c in fresh]
+        needed = {w for p in parts if p for w in p}
+        words = {w: words[w] if w in words else of_word(w) for w in needed}
+        made = iter([packed(tokenizer.encode(c, add_special_tokens=False).ids) if p is None else
+                     words[p[0]] if len(p) == 1 else b"".join([words[w] for w in p]) for c, p in zip(fresh, parts)])
+        known = [next(made) if ids is None else ids for ids in known]
+        chunks = dict(zip(distinct, known))
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(pc.list_value_length(runs))])]
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     return encode
 
@@ -141,13 +152,21 @@ def fill_sequences(lengths: list[int], capacity: int) -> list[list[int]]:
 _NAMES = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
 
 
+def _portions(batch: pa.RecordBatch):
+    """Cuts a (doc_id, text) batch wherever its texts pass a multiple of ``TOGETHER`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def _pieces(tokenizer_file: str, capacity: int, end_id: int, batches):
     """Tokenises (doc_id, text) batches into (doc_id, piece, start, ids)."""
     encode = word_encoder(tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
-    for b in batches:
-        for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
-            ids = encode(text.as_py()) + end
+    for b in (p for b in batches for p in _portions(b)):
+        for doc, ids in zip(b.column(0).to_pylist(), encode(b.column(1))):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 yield doc, piece, at // 4, ids[at:at + 4 * capacity]
 

@@ -6,10 +6,11 @@ import pathlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm import license_scan
+from tallyline.llm import license_scan, packing
 from tallyline.llm.boilerplate_lines import drop_boilerplate_lines
 from tallyline.llm.fingerprints import fingerprint_documents, similar_fingerprints
 from tallyline.llm.packing import fill_sequences, pack_documents
@@ -54,6 +55,19 @@ def test_packed_ids_are_the_tokenizers(spark, tokenizer_dir):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_texts_are_encoded_together(tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    encode, tokenizer = packing.word_encoder(path), Tokenizer.from_file(path)
+    for texts in (ODD, ODD[::-1][2:], [], [None]):  # words known from the array before, new ones, none
+        got = encode(pa.array([None, *texts], pa.string())[1:])
+        assert [np.frombuffer(x, "<u4").tolist() for x in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(packing, "TOGETHER", 10)
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(6), "text": pa.array(["abcd", None, "efgh", "x" * 35, "", "ijk"])})
+    assert [p.column(0).to_pylist() for p in packing._portions(rows)] == [[0, 1, 2], [3, 4, 5]]
+    assert [p.num_rows for p in packing._portions(rows[:0])] == [0]
+
+
 def test_shares_and_routes():
     assert share_out([10, 100, 1000], [3, 1, 2], 600, 2) == pytest.approx([20, 580 / 3, 1160 / 3])
     # the pattern in both sources gives way where the other source has nothing else

@@ -138,6 +138,16 @@ def test_binary_files_include_empty_ones(spark):
     assert got == {"1.txt": (6, "héllo".encode("utf-8")), "2.txt": (0, b"")}
 
 
+def test_small_binary_files_share_tasks(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / str(i % 3)).mkdir(exist_ok=True)
+        (tmp_path / str(i % 3) / f"{i}.txt").write_bytes(b"x" * (i % 50))
+    got = files.read_binary_files(spark, str(tmp_path), "*.txt", recursive=True)
+    assert sorted((int(r.path.rsplit("/", 1)[-1][:-4]), r.length, len(r.content)) for r in got.collect()) == [(i, i % 50, i % 50) for i in range(600)]
+    full = got.where("length > 0")
+    assert full.select(F.spark_partition_id()).distinct().count() <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_rows_of_one_partition_value_are_spread_over_all_its_files(spark, tmp_path):
     from tallyline.sources import files
 

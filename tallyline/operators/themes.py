@@ -1,9 +1,11 @@
 """Axes of wording: the strongest singular vectors of a large sparse post-word matrix.
 
 Neither the words nor the posts are ever gathered in one place. A block of
-trial axes is a table with one row per word; multiplying by the matrix is a
-join and a sum. Each step multiplies the newest axes by the matrix and its
-transpose and adds what is new to the space searched so far (block Lanczos).
+trial axes is a table with one row per word. Each step multiplies the newest
+axes by the matrix and its transpose and adds what is new to the space searched
+so far (block Lanczos). The posts are divided into parts for that: a part gets
+the axes of its own words and returns one sum per word, so that nothing is sent
+for each word of each post but its weight.
 The driver only holds the small products between axes.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tallyline.operators.text import lower_tokens
 from tallyline.session import Stages
 
 BLOCK = 16  # axes added to the searched space per step
+PART = 500_000  # words of posts that are multiplied together, about
 
 
 def _matrix(column) -> np.ndarray:
@@ -51,6 +55,19 @@ def _mapper(weights: np.ndarray, keep: bool):
     return run
 
 
+def _through_texts(entries: pa.Table, axes: pa.Table) -> pa.Table:
+    """A part's share of the axes multiplied by the matrix and its transpose, by word."""
+    at = _matrix(axes["axes"].combine_chunks())
+    word = pc.index_in(entries["word"], value_set=axes["word"].combine_chunks()).to_numpy()
+    text = np.unique(entries["text_id"].to_numpy(), return_inverse=True)[1]
+    weight, copies = entries["weight"].to_numpy(), entries["copies"].to_numpy()
+    new = np.empty(at.shape)
+    for i in range(at.shape[1]):
+        on_texts = np.bincount(text, weight * at[word, i])
+        new[:, i] = np.bincount(word, weight * copies * on_texts[text], minlength=len(at))
+    return pa.table({"word": axes["word"], "new": _rows(new)})
+
+
 def weighted_words(texts: DataFrame) -> DataFrame:
     """(text_id, word, weight, copies): words of (text_id, text, copies), weighted by rarity, each text of length 1."""
     total = texts.agg(F.sum("copies")).first()[0] or 0
@@ -73,10 +90,12 @@ def theme_axes(posts: DataFrame, k: int = 5, tolerance: float = 1e-7) -> DataFra
     texts = stages.write(keyed.groupBy("digest").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
                          .withColumn("text_id", F.monotonically_increasing_id()))
     entries = stages.write(weighted_words(texts))
+    parted = entries.withColumn("part", F.pmod(F.xxhash64("text_id"), F.lit(1 + entries.count() // PART)))
+    used = stages.write(parted.select("part", "word").distinct())
 
-    def times(axes: DataFrame, on: str, to: str, weight, width: int, name: str) -> DataFrame:
-        sums = [F.sum(weight * F.col("axes")[i]) for i in range(width)]
-        return entries.join(axes, on).groupBy(to).agg(F.array(*sums).alias(name))
+    def squared(axes: DataFrame) -> DataFrame:
+        shares = parted.groupBy("part").cogroup(used.join(axes, "word").groupBy("part")).applyInArrow(_through_texts, "word string, new array<double>")
+        return shares.groupBy("word").agg(F.array(*[F.sum(F.col("new")[i]) for i in range(BLOCK)]).alias("new"))
 
     start = F.array(*[F.xxhash64("word", F.lit(i)) / float(2**63) for i in range(BLOCK)])
     words = stages.write(entries.select("word").distinct().select("word", F.array().cast("array<double>").alias("known"), start.alias("new")))
@@ -107,17 +126,16 @@ def theme_axes(posts: DataFrame, k: int = 5, tolerance: float = 1e-7) -> DataFra
         # new axes of length 1, at right angles to the known ones; those that bring nothing new become 0
         scale = turns * np.where(fresh, 1 / np.sqrt(np.where(fresh, sizes, 1)), 0)
         grown = stages.write(words.mapInArrow(_mapper(np.vstack([-shared @ scale, scale]), True), "word string, known array<double>, axes array<double>"))
-        on_texts = stages.write(times(grown.select("word", "axes"), "word", "text_id", F.col("weight"), BLOCK, "axes"))
-        back = times(on_texts, "text_id", "word", F.col("weight") * F.col("copies"), BLOCK, "new")
-        further = stages.write(grown.join(back, "word").select("word", F.concat("known", "axes").alias("known"), "new"))
-        stages.drop(words, grown, on_texts)
+        further = stages.write(grown.join(squared(grown.select("word", "axes")), "word").select("word", F.concat("known", "axes").alias("known"), "new"))
+        stages.drop(words, grown)
         words, width = further, width + BLOCK
 
     real = values > 1e-12 * max(values.max(), 1e-300)
     count = int(real.sum())
     weights = np.vstack([vectors[:, real], np.zeros((BLOCK, count))])
     axes = stages.write(words.mapInArrow(_mapper(weights, False), "word string, axes array<double>"))
-    placed = stages.write(texts.join(times(axes, "word", "text_id", F.col("weight"), count, "at"), "text_id", "left")
+    sums = [F.sum(F.col("weight") * F.col("axes")[i]) for i in range(count)]
+    placed = stages.write(texts.join(entries.join(axes, "word").groupBy("text_id").agg(F.array(*sums).alias("at")), "text_id", "left")
                           .select("digest", "copies", F.coalesce("at", F.array(*[F.lit(0.0)] * count)).alias("at")))
     lengths = placed.agg(*[F.sqrt(F.sum(F.col("copies") * F.col("at")[i] * F.col("at")[i])) for i in range(count)]).first()
     each = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("axis"), F.col("at")[i].alias("coordinate"), F.lit(lengths[i]).alias("singular_value"))

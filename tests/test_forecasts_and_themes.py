@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyline import tables
-from tallyline.operators import completion, forecasts, visits
+from tallyline.operators import completion, forecasts, themes, visits
 from tallyline.operators.themes import theme_axes
 
 START = dt.datetime(2026, 3, 2)
@@ -99,6 +99,18 @@ def test_theme_axes_equal_a_dense_decomposition(spark):
         assert len({mine[i] for i in (0, 150, 151, 152, 153)}) == 1
 
 
+def test_theme_axes_in_many_parts(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    posts = made_up_posts(spark, [" ".join(f"w{w}" for w in rng.zipf(1.5, 12) % 60) for _ in range(120)])
+    whole = {(r.post_id, r.axis): r for r in theme_axes(posts).collect()}
+    monkeypatch.setattr(themes, "PART", 100)
+    parted = theme_axes(posts).collect()
+    assert len(parted) == len(whole) == 600
+    for r in parted:
+        assert math.isclose(r.singular_value, whole[r.post_id, r.axis].singular_value, rel_tol=1e-9)
+        assert abs(abs(r.coordinate) - abs(whole[r.post_id, r.axis].coordinate)) < 1e-5
+
+
 def test_theme_axes_of_few_words(spark):
     assert theme_axes(made_up_posts(spark, [None, "", "  "])).count() == 0
     assert theme_axes(made_up_posts(spark, ["same", "same"])).count() == 0  # a word in every post tells nothing

@@ -82,3 +82,19 @@ def test_sliding_windows_are_put_together_from_single_steps(spark, tmp_path):
              "zip-errors": jobs.zip_error_windows(spark, source, work), "active-users": jobs.active_users(spark, source, work)}
     assert {name: df.count() for name, df in found.items()} == {"windows": 5, "zip-errors": 15, "active-users": 8}
     assert {name: spark.read.parquet(f"{work}/{name}/out").count() for name in found} == dict.fromkeys(found, 1)
+
+
+def test_a_busy_members_views_and_posts_are_joined_by_many_tasks(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    views = {i: at(37 * i) for i in range(300)}
+    posts = {i: at(200 * i) for i in range(60)}
+    named = lambda schema, **values: tuple(values.get(f.name) for f in schema)
+    spark.createDataFrame([named(tables.PAGE_VIEWS, view_id=i, ts=t, user_id=7) for i, t in views.items()], tables.PAGE_VIEWS) \
+        .coalesce(1).write.parquet(str(tmp_path / "views"))
+    spark.createDataFrame([named(tables.POSTS, post_id=i, posted_at=t, author_id=7) for i, t in posts.items()], tables.POSTS) \
+        .coalesce(1).write.parquet(str(tmp_path / "posts"))
+    got = jobs.view_post_matches(spark, str(tmp_path / "views"), str(tmp_path / "posts"), str(tmp_path / "work"))
+    assert sorted((r.view_id, r.post_id) for r in got.collect()) == sorted(
+        (v, p) for v, t in views.items() for p, u in posts.items() if u <= t < u + dt.timedelta(minutes=10))
+    assert got.select(F.input_file_name()).distinct().count() > 1

word_count_initial_state: count words with built-in aggregation

Symptom: The running word count handed every single token to Python, where a common word was one task's work.
Evidence: 125,000 posts, CPU seconds per input GB: 3,181 in all, of which 2,991 in Python and 176 in the JVM; 24 MB shuffled, 1,397 MB in the largest executor.
Fix: Earlier counts enter the state as rows of the first batch, and Spark sums up each task's words before they are sent to their counter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1115 -> 537 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 5 -> 1 s, peak JVM execution memory of a task 109 -> 36 MB; at 6 GB of input CPU 1552 -> 652 s, shuffle 0.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.21 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 235 -> 75 MB; with hot keys, at 1 GB of input CPU 1101 -> 526 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.21 GB, longest task 5 -> 1 s, peak JVM execution memory of a task 109 -> 36 MB.

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tallyline import tables
 from tallyline.operators.text import split_tokens
-from tallyline.streaming.runner import (has_batches, BATCH_COLUMN, file_stream, latest_per_key, read_batches,
-                                        run_available)
+from tallyline.streaming.runner import (has_batches, BATCH_COLUMN, batch_writer, file_stream, latest_per_key,
+                                        read_batches, run_available)
 
 LATENESS = "3 hours"
+ALL_FILES = 2**31 - 1  # in one batch
+WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def _dirs(work: str, name: str) -> tuple[str, str]:
@@ -107,40 +107,27 @@ def excluded_tally(counts: DataFrame) -> DataFrame:
     return counts.where("excluded").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("excluded_tokens"))
 
 
-class _SeededCounter(StatefulProcessor):
-    """Running count per word whose state can be seeded from a table of earlier counts."""
-
-    def init(self, handle) -> None:
-        self.total = handle.getValueState("total", T.StructType([T.StructField("n", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues):
-        n = self.total.get()[0] if self.total.exists() else 0
-        for pdf in rows:
-            n += int(pdf["n"].sum())
-        self.total.update((n,))
-        yield pd.DataFrame({"word": [key[0]], "count": [n]})
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.total.update((int(initialState["count"].sum()),))
-
-    def close(self) -> None:
-        pass
-
-
 def seeded_word_counts(spark: SparkSession, source: str, initial: DataFrame, work: str) -> DataFrame:
-    """Running word counts that start from ``initial`` (word, count) instead of zero."""
+    """Running word counts that start from ``initial`` (word, count) instead of zero.
+
+    The initial counts are written under ``work`` before the stream begins and seed the state in its
+    first batch. A restarted stream has them in its state and doesn't read ``initial`` again.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    ckpt, out = _dirs(work, "seeded-word-count")
+    seeds = f"{work.rstrip('/')}/seeded-word-count/initial"
+    if not has_batches(spark, ckpt):
+        batch_writer(seeds)(initial.select("word", F.col("count").cast("bigint")), 0)
+    seeds += f"/{BATCH_COLUMN}=0"
     posts = file_stream(spark, source, tables.POSTS)
     tokens = posts.where(F.col("text").isNotNull()).select(F.explode(split_tokens("text")).alias("word"),
-                                                           F.lit(1).cast("bigint").alias("n"))
-    counted = tokens.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=_SeededCounter(), outputStructType="word string, count bigint", outputMode="Update",
-        timeMode="None", initialState=initial.groupBy("word"))
-    ckpt, out = _dirs(work, "seeded-word-count")
-    run_available(counted, ckpt, out)
+                                                           F.lit(1).cast("bigint").alias("count"), F.lit(True).alias("streamed"))
+    earlier = file_stream(spark, seeds, WORD_COUNTS, files_per_batch=ALL_FILES).withColumn("streamed", F.lit(False))
+    counts = earlier.unionByName(tokens).groupBy("word").agg(F.sum("count").alias("count"), F.bool_or("streamed").alias("streamed"))
+    run_available(counts.where("streamed").select("word", "count"), ckpt, out)
     streamed = latest_per_key(read_batches(spark, out), ["word"])
-    untouched = initial.join(streamed.select("word"), "word", "left_anti").select("word", F.col("count").cast("bigint"))
+    untouched = spark.read.schema(WORD_COUNTS).parquet(seeds).join(streamed.select("word"), "word", "left_anti")
     return streamed.unionByName(untouched)
 
 

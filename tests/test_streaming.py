@@ -45,6 +45,24 @@ def test_word_counts_survive_a_restart(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_earlier_word_counts_seed_the_stream_once(spark, tmp_path, monkeypatch):
+    """Words are summed up before they are sent to their counter, and none of them goes through Python."""
+    plans, run = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda stream, *rest, **named: (
+        plans.append(stream._jdf.queryExecution().analyzed().toString()), run(stream, *rest, **named)))
+    (tmp_path / "posts").mkdir()
+    source, work = str(tmp_path / "posts"), str(tmp_path / "work")
+    # made-up counts and texts: a repeated word, a missing count, an empty text and a missing one
+    initial = spark.createDataFrame([("a", 5), ("a", 2), ("b", None), ("old", 3), ("old", 4), ("rare", None)], "word string, count int")
+    counted = lambda: sorted(((r["word"], r["count"]) for r in jobs.seeded_word_counts(spark, source, initial, work).collect()), key=repr)
+    arrive(spark, [post(1, "a b  A", 0), post(2, "", 1), post(3, None, 2)], tables.POSTS, source, "p1")
+    rest = [("old", 3), ("old", 4), ("rare", None)]
+    assert counted() == sorted([("", 2), ("A", 1), ("a", 8), ("b", 1), *rest], key=repr)
+    arrive(spark, [post(4, "b c", 3)], tables.POSTS, source, "p2")
+    assert counted() == sorted([("", 2), ("A", 1), ("a", 8), ("b", 2), ("c", 1), *rest], key=repr)
+    assert all("Aggregate [word" in p and "TransformWithState" not in p for p in plans)
+
+
 def view(i, ts, url="/a", status=200):
     t = dt.datetime(2026, 3, 2, 0, 0) + dt.timedelta(seconds=ts)
     return (i, t, t, 1, url, status, 10001, "A", 5.0, None, "agent")

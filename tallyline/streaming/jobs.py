active_users_sliding: count a user at their first step in a window

Symptom: Putting the windows together listed every user of every window, and these lists spilled to disk.
Evidence: 19.3 million views, local[6]: 122 million rows of window and user, 1,849 MB spilled, 570 MB in the largest task. 1.9 million views on a small cluster: no spill, 338 MB shuffled, 227 MB in the largest task, 85 s of CPU in JVM tasks.
Fix: A user counts in a window when their previous step lies before it, so windows are summed up from steps right away. Steps are compared within blocks of time, which spreads busy users over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 722 s, shuffle 3.48 -> 2.16 GB, spill 0.99 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 940 -> 206 MB; at 6 GB of input CPU 3562 -> 2147 s, shuffle 19.89 -> 12.29 GB, spill 6.78 -> 0.00 GB, read 7.86 -> 7.86 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 1946 -> 839 MB; with hot keys, at 1 GB of input CPU 918 -> 715 s, shuffle 3.19 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 872 -> 138 MB.

@@ -174,10 +174,14 @@ def batch_url_counts(spark: SparkSession, source: str, work: str, use_sql: bool
 
 # --------------------------------------------------------------------------- event-time windows
 
+def _micros(spark: SparkSession, *spans: str) -> tuple[int, ...]:
+    """Lengths of spans of time in microseconds."""
+    return tuple(spark.range(1).select(*[F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {x})") for x in spans]).first())
+
+
 def _window_steps(spark: SparkSession, size: str, slide: str) -> str:
     """The longest span that divides both the size and the slide of windows: all of it lies in the same windows."""
-    lengths = [F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {x})") for x in (size, slide)]
-    return f"{math.gcd(*spark.range(1).select(*lengths).first())} microseconds"
+    return f"{math.gcd(*_micros(spark, size, slide))} microseconds"
 
 
 def _window_start(size: str, slide: str):
@@ -217,14 +221,26 @@ def zip_error_windows(spark: SparkSession, source: str, work: str, size: str = "
 
 def active_users(spark: SparkSession, source: str, work: str, size: str = "15 seconds",
                  slide: str = "2 seconds") -> DataFrame:
-    """Exact distinct users per sliding window: the stream keeps one state row per step of time and user;
-    the windows are put together from that compact result."""
+    """Exact distinct users per sliding window: the stream keeps one state row per step of time and user.
+
+    A user counts in a window at their first step in it, which is the one whose previous step lies before
+    the window. So windows need no list of their users. Steps are compared within blocks of windows that
+    start near each other, so a busy user's steps are spread over tasks.
+    """
     step = F.window("ts", _window_steps(spark, size, slide)).alias("w")
     per_user = _views(spark, source).withWatermark("ts", LATENESS).groupBy(step, "user_id").agg(F.count(F.lit(1)).alias("views"))
     ckpt, out = _dirs(work, "active-users")
     run_available(per_user.select(F.col("w.start").alias("step"), "user_id", "views"), ckpt, out)
-    final = latest_per_key(read_batches(spark, out), ["step", "user_id"]).groupBy(_window_start(size, slide), "user_id").agg(F.sum("views").alias("views"))
-    return final.groupBy("window_start").agg(F.count("user_id").alias("users"), F.sum("views").alias("views"))
+    width, apart = _micros(spark, size, slide)
+    block = apart * math.ceil(20 * width / apart)  # steps of the last windows are in the next block as well
+    blocks = F.window("step", f"{block + width} microseconds", f"{block} microseconds").start
+    rows = read_batches(spark, out).withColumn("block", blocks).repartition("block", "user_id")
+    previous = F.lag("step").over(Window.partitionBy("block", "user_id").orderBy("step"))
+    steps = latest_per_key(rows, ["block", "user_id", "step"]).withColumn("previous", previous)
+    windows = steps.withColumn("window_start", _window_start(size, slide)).where(
+        F.col("window_start").between(F.col("block"), F.col("block") + F.expr(f"INTERVAL {block - 1} microseconds")))
+    first = F.col("user_id").isNotNull() & (F.col("previous").isNull() | (F.col("previous") < F.col("window_start")))
+    return windows.groupBy("window_start").agg(F.count_if(first).alias("users"), F.sum("views").alias("views"))
 
 
 def sessions(spark: SparkSession, source: str, work: str, gap_seconds: int = 10) -> DataFrame:

@@ -102,6 +102,20 @@ def test_sliding_windows_are_put_together_from_single_steps(spark, tmp_path):
     assert {name: spark.read.parquet(f"{work}/{name}/out").count() for name in found} == dict.fromkeys(found, 1)
 
 
+def test_active_users_are_counted_without_listing_them_per_window(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    seconds = {1: range(0, 1300, 7), 2: [3, 3, 4, 299, 301, 314, 316, 598, 605], None: [1, 1, 620, 2000]}
+    rows = [(i, *view(0, at)[1:3], user, *view(0, at)[4:]) for i, (user, at) in enumerate((u, at) for u, times in seconds.items() for at in times)]
+    views = spark.createDataFrame(rows, tables.PAGE_VIEWS)
+    source = arrive(spark, rows + [(9999, None, *rows[0][2:])], tables.PAGE_VIEWS, str(tmp_path / "source"), "v")  # one has no time
+    got = jobs.active_users(spark, source, str(tmp_path / "work"))
+    want = views.groupBy(F.window("ts", "15 seconds", "2 seconds").start.alias("window_start")).agg(
+        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("views"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    keys = [line.split("]")[0] for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert keys and all("step#" in k for k in keys if "user_id#" in k)
+
+
 def test_a_busy_members_views_and_posts_are_joined_by_many_tasks(spark, tmp_path):
     start = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
     at = lambda seconds: start + dt.timedelta(seconds=seconds)

@@ -3,6 +3,7 @@ double count, and late rows are dropped by the watermark of earlier batches."""
 
 import datetime as dt
 import os
+import re
 import tempfile
 import time
 
@@ -130,3 +131,19 @@ def test_a_busy_members_views_and_posts_are_joined_by_many_tasks(spark, tmp_path
     assert sorted((r.view_id, r.post_id) for r in got.collect()) == sorted(
         (v, p) for v, t in views.items() for p, u in posts.items() if u <= t < u + dt.timedelta(minutes=10))
     assert got.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_joined_views_and_posts_leave_the_state_by_slot(spark, tmp_path, monkeypatch):
+    plans, run = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda stream, *rest, **named: (
+        plans.append(stream._jdf.queryExecution().analyzed().toString()), run(stream, *rest, **named)))
+    at = lambda seconds: None if seconds is None else dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+    views = [(1, 7, 100), (2, 7, 699), (3, 7, 700), (4, 7, 99), (5, None, 100), (6, 7, None), (2, 7, 699), (8, 8, 100)]
+    posts = [(1, 7, 100), (2, None, 100), (3, 7, None), (1, 7, 100)]  # views and posts that come twice match each time
+    named = lambda schema, **values: tuple(values.get(f.name) for f in schema)
+    (tmp_path / "views").mkdir(), (tmp_path / "posts").mkdir()
+    arrive(spark, [named(tables.PAGE_VIEWS, view_id=i, user_id=u, ts=at(t)) for i, u, t in views], tables.PAGE_VIEWS, str(tmp_path / "views"), "v")
+    arrive(spark, [named(tables.POSTS, post_id=i, author_id=u, posted_at=at(t)) for i, u, t in posts], tables.POSTS, str(tmp_path / "posts"), "p")
+    got = jobs.view_post_matches(spark, str(tmp_path / "views"), str(tmp_path / "posts"), str(tmp_path / "work"))
+    assert sorted((r.view_id, r.post_id) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (2, 1), (2, 1), (2, 1)]
+    assert re.search(r"view_slot#\d+-T\d+ms = post_slot#\d+-T\d+ms", plans[0])  # the slots have the watermark
